@@ -24,14 +24,14 @@ def normalise_text(s: str | None) -> str | None:
     return _WS.sub(" ", unicodedata.normalize("NFKC", s).casefold()).strip()
 
 
-@F.pandas_udf("string")
-def _normalise_udf(s: pd.Series) -> pd.Series:
+def _normalise_batch(s: pd.Series) -> pd.Series:
     return s.map(normalise_text, na_action="ignore")
 
 
 def normalised_key(c: Column | str) -> Column:
     """Vectorised ``normalise_text`` as a column expression."""
-    return _normalise_udf(F.col(c) if isinstance(c, str) else c)
+    udf = F.pandas_udf(_normalise_batch, "string")
+    return udf(F.col(c) if isinstance(c, str) else c)
 
 
 def normalised_lookup(df, col: str, out: str):
