@@ -33,6 +33,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "feedr
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="feedrail-wh-"))
+        # Local disks: list files serially with the plain local file system
+        # (the checksum wrapper and parallel listing are slow on local folders).
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
