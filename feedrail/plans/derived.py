@@ -42,6 +42,11 @@ PRODUCT_KEY = ("marketplace", "root_category_id", "asin")
 
 WEEK_COPIED = ("is_available", "category_rank", "subcategory_rank", "price", "review_count", "ratings")
 
+# Non-key input columns each derivation reads from the loaded rows.
+FACT_INPUT = [*WEEK_COPIED, *MEASURES, "seller_id_mode"]
+BEST_INPUT = ["breadcrumb_path_category_ids", "seller_id_mode", "image_url"]
+DIM_INPUT = BEST_INPUT + ["brand", "name", "first_date_available", "seller_types"]
+
 
 def allocate(df: DataFrame, n_col: str = "seller_num") -> DataFrame:
     """Replace each measure with its equal share, keeping the original as ``*_org``."""

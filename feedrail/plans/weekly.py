@@ -25,26 +25,31 @@ from feedrail.sources.tables import Tables
 from feedrail.specs import MEASURES, WEEKLY_SALES
 
 
-def loaded_sales(spark: SparkSession, root: str, keep_provenance: bool = False) -> DataFrame:
-    """Loaded weekly sales rows: one per complete sales key, first delivered wins."""
+def loaded_sales(spark: SparkSession, root: str, keep_provenance: bool = False,
+                 columns: list[str] | None = None) -> DataFrame:
+    """Loaded weekly sales rows: one per complete sales key, first delivered wins.
+
+    ``columns`` names the non-key columns the caller needs (default: all).
+    """
     t = Tables(spark, root)
-    return loaded_rows(t.weekly_estimates, t.feed_files, WEEKLY_SALES, keep_provenance=keep_provenance)
+    return loaded_rows(t.weekly_estimates, t.feed_files, WEEKLY_SALES, keep_provenance=keep_provenance,
+                       columns=columns)
 
 
 def weekly_seller_fact_job(spark: SparkSession, root: str) -> DataFrame:
-    return derived.weekly_seller_fact(loaded_sales(spark, root))
+    return derived.weekly_seller_fact(loaded_sales(spark, root, columns=derived.FACT_INPUT))
 
 
 def product_dimension_job(spark: SparkSession, root: str) -> DataFrame:
-    return derived.product_dimension(loaded_sales(spark, root))
+    return derived.product_dimension(loaded_sales(spark, root, columns=derived.DIM_INPUT))
 
 
 def product_preview_job(spark: SparkSession, root: str) -> DataFrame:
-    return derived.product_preview(loaded_sales(spark, root))
+    return derived.product_preview(loaded_sales(spark, root, columns=derived.DIM_INPUT))
 
 
 def best_row_per_key_job(spark: SparkSession, root: str) -> DataFrame:
-    best = derived.best_rows(loaded_sales(spark, root), [])
+    best = derived.best_rows(loaded_sales(spark, root, columns=derived.BEST_INPUT), [])
     return best.select(
         "marketplace", "root_category_id", "asin", "year", "week", "start_date",
         "breadcrumb_path_category_ids", "seller_id_mode", "image_url",
