@@ -124,17 +124,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: str, ledger_path: str,
               ts: dt.datetime | None = None, write_ledger: bool = True, only: DataFrame | None = None,
-              mode: str = "lenient") -> FeedLoad:
+              mode: str = "lenient", files: DataFrame | None = None) -> FeedLoad:
     """Load one feed's pending files into the raw table at ``raw_path``.
 
     ``only`` restricts the run to some pending files (by ``rel_path``).
     ``write_ledger=False`` stops after the data is appended, as an
-    interrupted run would.
+    interrupted run would. ``files`` (feed, rel_path, file_name) replaces the
+    listing, e.g. with the files a stream has just seen.
     """
     ts = run_timestamp(ts)
     stamp = F.lit(ts).cast("timestamp_ntz")
     ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
-    found = list_files(spark, store_root, spec.feed).cache()
+    found = (files if files is not None else list_files(spark, store_root, spec.feed)).cache()
     pend = fops.pending(found, ledger).select("feed", "rel_path", "file_name")
     if only is not None:
         pend = pend.join(only.select("rel_path"), "rel_path", "left_semi")
