@@ -390,3 +390,17 @@ def rank_model_residuals_job(spark: SparkSession, root: str, limit: float = 1.5)
     res = F.col("_y") - (F.col("a") + F.col("b") * F.col("_x"))
     return j.select("marketplace", "root_category_id", "year", "week", "start_date", "end_date", "asin",
                     "category_rank", "revenue", res.alias("residual")).where(F.abs("residual") >= limit)
+
+
+def approx_price_quantiles_job(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile price per (marketplace, root category).
+
+    ``percentile_approx`` keeps a bounded quantile summary per group (rank
+    error at most n / accuracy) and returns actual input values; groups
+    smaller than the summary are answered exactly.
+    """
+    rows = loaded_sales(spark, root, columns=["price"]).where(F.col("price").isNotNull())
+    q = F.percentile_approx(F.col("price").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    out = rows.groupBy("marketplace", "root_category_id").agg(F.count("*").alias("n"), q.alias("_q"))
+    return out.select("marketplace", "root_category_id", "n", F.col("_q")[0].alias("p50"),
+                      F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
