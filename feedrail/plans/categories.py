@@ -206,7 +206,7 @@ def category_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_name_lookup_job(spark: SparkSession, root: str) -> DataFrame:
-    dim = derived.product_dimension(loaded_sales(spark, root))
+    dim = derived.product_dimension(loaded_sales(spark, root, columns=derived.DIM_INPUT))
     leaf = F.coalesce(*[F.col(f"category_id{k}") for k in range(6, -1, -1)])
     d = dim.select("marketplace", "root_category_id", "asin", "seller_id", leaf.alias("leaf_id"))
     latest = first_per_key(Tables(spark, root).latest_categories.select(

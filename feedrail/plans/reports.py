@@ -27,7 +27,7 @@ WEEK = ["marketplace", "year", "week"]
 
 
 def _fact(spark, root) -> DataFrame:
-    return derived.weekly_seller_fact(loaded_sales(spark, root))
+    return derived.weekly_seller_fact(loaded_sales(spark, root, columns=derived.FACT_INPUT))
 
 
 def _dec30(c) -> F.Column:
@@ -38,7 +38,8 @@ def _dec30(c) -> F.Column:
 
 
 def newest_row_per_product_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = loaded_sales(spark, root).select(*PRODUCT, "start_date", "week", "year", "end_date", "price", "revenue",
+    rows = loaded_sales(spark, root, columns=["price", "revenue", "category_rank"]).select(
+        *PRODUCT, "start_date", "week", "year", "end_date", "price", "revenue",
                                             "category_rank")
     best = best_per_key(rows, PRODUCT, [F.col("start_date"), F.col("week"), F.col("year"), F.col("end_date")])
     return best.select(*PRODUCT, "start_date", "price", "revenue", "category_rank")
@@ -50,8 +51,8 @@ def one_per_product_week(rows: DataFrame) -> DataFrame:
 
 
 def product_week_over_week_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = one_per_product_week(loaded_sales(spark, root).select(*PRODUCT, "start_date", "week", "year", "end_date",
-                                                                 "revenue"))
+    rows = one_per_product_week(loaded_sales(spark, root, columns=["revenue"]).select(
+        *PRODUCT, "start_date", "week", "year", "end_date", "revenue"))
     w = Window.partitionBy(*PRODUCT).orderBy("start_date")
     prev = rows.select("*", F.lag("start_date").over(w).alias("_ps"), F.lag("revenue").over(w).alias("prev_revenue"))
     prev = prev.where(F.col("_ps") == F.date_sub("start_date", 7))
@@ -61,7 +62,7 @@ def product_week_over_week_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = loaded_sales(spark, root)
+    rows = loaded_sales(spark, root, columns=["first_date_available"])
     out = rows.groupBy(*PRODUCT).agg(
         F.min("start_date").alias("first_start"), F.max("start_date").alias("last_start"),
         F.count_distinct("start_date").alias("weeks_present"), F.min("first_date_available").alias("launched"))
@@ -72,8 +73,8 @@ def product_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
 
 def availability_streaks_job(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive in-stock weeks (gaps-and-islands, no self-join)."""
-    rows = one_per_product_week(loaded_sales(spark, root).select(*PRODUCT, "start_date", "week", "year", "end_date",
-                                                                 "is_available"))
+    rows = one_per_product_week(loaded_sales(spark, root, columns=["is_available"]).select(
+        *PRODUCT, "start_date", "week", "year", "end_date", "is_available"))
     avail = rows.where(F.col("is_available") == 1)
     w = Window.partitionBy(*PRODUCT).orderBy("start_date")
     island = F.date_sub("start_date", (F.row_number().over(w) * 7).cast("int"))
@@ -87,7 +88,7 @@ def availability_streaks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_change_alerts_job(spark: SparkSession, root: str, threshold: str = "0.2") -> DataFrame:
-    rows = loaded_sales(spark, root).where(F.col("price").isNotNull() & (F.col("price") > 0))
+    rows = loaded_sales(spark, root, columns=["price"]).where(F.col("price").isNotNull() & (F.col("price") > 0))
     rows = one_per_product_week(rows.select(*PRODUCT, "start_date", "week", "year", "end_date", "price"))
     w = Window.partitionBy(*PRODUCT).orderBy("start_date")
     r = rows.select(*PRODUCT, "start_date", "price", F.lag("start_date").over(w).alias("prev_start"),
@@ -99,7 +100,7 @@ def price_change_alerts_job(spark: SparkSession, root: str, threshold: str = "0.
 
 
 def revenue_anomalies_job(spark: SparkSession, root: str, min_rows: int = 8, z_min: float = 3.0) -> DataFrame:
-    rows = loaded_sales(spark, root).where(F.col("revenue").isNotNull())
+    rows = loaded_sales(spark, root, columns=["revenue"]).where(F.col("revenue").isNotNull())
     w = Window.partitionBy(*PRODUCT)
     x = F.col("revenue").cast("double")
     r = rows.select(*PRODUCT, "year", "week", "start_date", "end_date", "revenue",
@@ -111,7 +112,7 @@ def revenue_anomalies_job(spark: SparkSession, root: str, min_rows: int = 8, z_m
 
 
 def rank_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = loaded_sales(spark, root).where(F.col("category_rank").isNotNull())
+    rows = loaded_sales(spark, root, columns=["category_rank"]).where(F.col("category_rank").isNotNull())
     w = Window.partitionBy("marketplace", "root_category_id", "year", "week").orderBy("category_rank")
     return rows.select("marketplace", "root_category_id", "year", "week", "start_date", "end_date", "asin",
                        "category_rank", F.percent_rank().over(w).cast("double").alias("pct"))
@@ -199,7 +200,7 @@ def _allocation_rows(spark, root) -> DataFrame:
     allocated total is that share times the number of distinct sellers; the
     fact need not be exploded to reconcile it.
     """
-    rows = loaded_sales(spark, root)
+    rows = loaded_sales(spark, root, columns=["revenue", "seller_id_mode"])
     n = token_count("seller_id_mode")
     distinct = F.size(F.array_distinct(F.transform(seller_tokens("seller_id_mode"), lambda t: F.substring(t, 1, 100))))
     allocated = (equal_share("revenue", n) * distinct).cast("decimal(30,2)")
@@ -235,7 +236,8 @@ def allocation_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_revenue_rollup_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = loaded_sales(spark, root).where(F.col("breadcrumb_path_category_ids").isNotNull())
+    rows = loaded_sales(spark, root, columns=["breadcrumb_path_category_ids", "revenue"]).where(
+        F.col("breadcrumb_path_category_ids").isNotNull())
     ids = breadcrumb_level_ids(F.col("breadcrumb_path_category_ids"))
     lv = rows.select(*WEEK, "asin", "revenue", F.posexplode(F.array(*ids)).alias("level", "category_id"))
     lv = lv.where(F.col("category_id").isNotNull())
@@ -259,12 +261,12 @@ def brand_share_weekly(rows: DataFrame) -> DataFrame:
 
 
 def brand_share_weekly_job(spark: SparkSession, root: str) -> DataFrame:
-    return brand_share_weekly(loaded_sales(spark, root))
+    return brand_share_weekly(loaded_sales(spark, root, columns=["brand", "revenue"]))
 
 
 def brand_concentration_job(spark: SparkSession, root: str) -> DataFrame:
     grp = ["marketplace", "root_category_id", "year", "week"]
-    s = brand_share_weekly(loaded_sales(spark, root)).where(F.col("share").isNotNull())
+    s = brand_share_weekly(loaded_sales(spark, root, columns=["brand", "revenue"])).where(F.col("share").isNotNull())
     top = F.min(F.struct((-F.col("share")).alias("ns"), F.col("brand_key").isNull().alias("kn"),
                          F.col("brand_key").alias("k")))
     out = s.groupBy(*grp).agg(F.sum(F.col("share") * F.col("share")).alias("hhi"), F.count("*").alias("brands"),
@@ -300,7 +302,7 @@ def unknown_breadcrumb_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_1p_3p_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    r = loaded_sales(spark, root)
+    r = loaded_sales(spark, root, columns=["revenue", "revenue_1p", "revenue_3p"])
     all3 = F.col("revenue").isNotNull() & F.col("revenue_1p").isNotNull() & F.col("revenue_3p").isNotNull()
     mism = all3 & ((F.col("revenue_1p") + F.col("revenue_3p")) != F.col("revenue"))
     out = r.groupBy(*WEEK).agg(_dec30("revenue_1p").alias("revenue_1p"), _dec30("revenue_3p").alias("revenue_3p"),
@@ -311,14 +313,14 @@ def revenue_1p_3p_mix_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fulfilment_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    r = loaded_sales(spark, root).where(F.col("seller_types").isNotNull())
+    r = loaded_sales(spark, root, columns=["seller_types", "revenue"]).where(F.col("seller_types").isNotNull())
     types = F.array_distinct(F.filter(F.split("seller_types", r"\|", -1), lambda x: x != ""))
     e = r.select(*WEEK, "revenue", F.explode(types).alias("seller_type"))
     return e.groupBy(*WEEK, "seller_type").agg(F.count("*").alias("rows"), _dec30("revenue").alias("revenue"))
 
 
 def late_row_impact_job(spark: SparkSession, root: str, min_days: int = 7) -> DataFrame:
-    r = loaded_sales(spark, root, keep_provenance=True)
+    r = loaded_sales(spark, root, keep_provenance=True, columns=["revenue"])
     due = F.date_add("end_date", 1).cast("timestamp_ntz")
     late = F.col("arrived_at") >= due + F.expr(f"INTERVAL {min_days} DAYS")
     out = r.groupBy(*WEEK).agg(
@@ -334,7 +336,7 @@ def latest_vs_history_job(spark: SparkSession, root: str, first: dt.date = dt.da
     latest = loaded_rows(t.latest_estimates, t.feed_files, LATEST_SALES, keep_provenance=False)
     latest = latest.select(*key, F.col("revenue").alias("revenue_latest"), F.col("sales").alias("_sl"),
                            F.col("price").alias("_pl"))
-    hist = loaded_sales(spark, root).where(F.col("start_date").between(F.lit(first), F.lit(last)))
+    hist = loaded_sales(spark, root, columns=["revenue", "sales", "price"]).where(F.col("start_date").between(F.lit(first), F.lit(last)))
     hist = best_per_key(hist.select(*key, "week", "year", "revenue", "sales", "price"), key,
                         [F.col("week"), F.col("year")])
     hist = hist.select(*key, F.col("revenue").alias("revenue_history"), F.col("sales").alias("_sh"),
@@ -358,14 +360,15 @@ def stratified_product_sample_job(spark: SparkSession, root: str, k: int = 20, s
     pseudo-random permutation, and the first ``k`` of each stratum are kept.
     The top-k window is limited per partition before its shuffle.
     """
-    pop = loaded_sales(spark, root).select(*PRODUCT).distinct()
+    pop = loaded_sales(spark, root, columns=[]).select(*PRODUCT).distinct()
     order = F.xxhash64(F.lit(seed), *[F.col(c) for c in PRODUCT])
     w = Window.partitionBy("marketplace", "root_category_id").orderBy(order, "asin")
     return pop.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
 def _training_rows(spark, root) -> DataFrame:
-    rows = loaded_sales(spark, root).where((F.col("revenue") > 0) & (F.col("category_rank") >= 1))
+    rows = loaded_sales(spark, root, columns=["revenue", "category_rank"]).where(
+        (F.col("revenue") > 0) & (F.col("category_rank") >= 1))
     return rows.withColumns({"_x": F.ln(F.col("category_rank").cast("double")),
                              "_y": F.ln(F.col("revenue").cast("double"))})
 
