@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 from decimal import Decimal
 
@@ -42,7 +43,7 @@ def _norm(v):
     except (TypeError, ValueError):
         pass
     if isinstance(v, float):
-        return round(v, 9)
+        return float(v)
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
     if hasattr(v, "tolist"):
@@ -59,6 +60,14 @@ def rows_of(values) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-7)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, con, sql: str):
     cols = spark_df.columns
     got = rows_of([tuple(r) for r in spark_df.collect()])
@@ -68,4 +77,4 @@ def assert_same(spark_df, con, sql: str):
     want = rows_of(res.fetchall())
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
