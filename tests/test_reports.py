@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from feedrail.plans import files, files_sql, maintenance, maintenance_sql, reports, reports_sql, weekly
+from feedrail.plans import (
+    categories,
+    categories_sql,
+    files,
+    files_sql,
+    maintenance,
+    maintenance_sql,
+    reports,
+    reports_sql,
+    weekly,
+)
 
 from .conftest import assert_same, data_dir, duck
 
@@ -52,3 +62,16 @@ CASES = [
 def test_against_sql(spark, sf, name, job, sql):
     root = data_dir(sf)
     assert_same(job(spark, root), duck(root), sql)
+
+
+CATEGORY_CASES = [
+    ("category_ancestors", categories.category_ancestors_job, categories_sql.CATEGORY_ANCESTORS_SQL),
+    ("category_path_rebuild", categories.category_path_rebuild_job, categories_sql.CATEGORY_PATH_REBUILD_SQL),
+    ("category_name_lookup", categories.category_name_lookup_job, categories_sql.CATEGORY_NAME_LOOKUP_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CATEGORY_CASES, ids=[c[0] for c in CATEGORY_CASES])
+def test_category_jobs_against_sql(spark, name, job, sql):
+    root = data_dir("sf0.01")
+    assert_same(job(spark, root), duck(root), sql)
