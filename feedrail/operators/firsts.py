@@ -1,17 +1,17 @@
 """One row per key: first by an ordering, or best by a descending ordering.
 
-Both are plain aggregations over a struct whose leading fields are the
-ordering: ``min``/``max`` of that struct picks the winning row. Unlike a
-window over the key, the aggregation runs partially on the map side, so a hot
-key that holds a large share of the rows is reduced to one row per map task
-before anything is shuffled.
+Both are a ``row_number`` window over the key filtered to the first row.
+Spark plans this as a top-1 ``WindowGroupLimit`` that runs partially on the
+map side before the shuffle and again after it, so a hot key holding a large
+share of the rows is cut to one row per map task before anything moves;
+only the winning rows are exchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,18 +19,14 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _pick(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], use_max: bool) -> DataFrame:
-    payload = [c for c in df.columns if c not in key]
-    ordered = [_as_col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*ordered, F.struct(*[F.col(c) for c in payload]).alias("_p"))
-    agg = F.max(packed) if use_max else F.min(packed)
-    out = df.groupBy(*key).agg(agg.alias("_w"))
-    return out.select(*key, *[F.col(f"_w._p.{c}").alias(c) for c in payload]).select(*df.columns)
+def _pick(df: DataFrame, key: Sequence[str], order: Sequence[Column], rank_col: str = "_first") -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep, per ``key``, the row that is smallest in ``order`` (ascending)."""
-    return _pick(df, key, order, use_max=False)
+    """Keep, per ``key``, the row that is smallest in ``order`` (ascending, NULL first)."""
+    return _pick(df, key, [_as_col(o).asc_nulls_first() for o in order])
 
 
 def best_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -38,7 +34,7 @@ def best_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str
 
     NULL compares below every value, so a NULL ordering field loses.
     """
-    return _pick(df, key, order, use_max=True)
+    return _pick(df, key, [_as_col(o).desc_nulls_last() for o in order])
 
 
 def nulls_last_asc(c: Column | str) -> list[Column]:
