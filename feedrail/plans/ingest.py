@@ -145,7 +145,7 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
     raw = _read_or_empty(spark, raw_path, raw_schema(spec))
     empty_rejects = spark.createDataFrame([], "rel_path string, line_no int")
     if not passed or n_pending == 0:
-        return FeedLoad(spec.feed, checks, passed, raw.limit(0), empty_rejects, n_found, n_pending, 0, 0)
+        return FeedLoad(spec.feed, checks, passed, raw.where(F.lit(False)), empty_rejects, n_found, n_pending, 0, 0)
 
     lines = typed_lines(spark, store_root, checks, spec, mode).cache()
     rows_read = lines.count()

@@ -54,9 +54,21 @@ def list_files(spark: SparkSession, store_root: str, feed: str) -> DataFrame:
         if path.startswith(base) and path.endswith(CSV_SUFFIX):
             rels.append((feed, path[len(base):]))
     df = spark.createDataFrame(rels, "feed string, rel_path string")
-    w = Window.orderBy("rel_path")
-    return df.select("feed", "rel_path", F.substring_index("rel_path", "/", -1).alias("file_name"),
-                     F.row_number().over(w).cast("bigint").alias("ord"))
+    return with_global_rank(df, "rel_path", "ord").select(
+        "feed", "rel_path", F.substring_index("rel_path", "/", -1).alias("file_name"), "ord")
+
+
+def with_global_rank(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add the 1-based rank of ``col`` in binary order across the whole frame.
+
+    A range-partitioned sort followed by ``zipWithIndex`` (which counts each
+    partition's rows, then numbers them from the preceding partitions'
+    totals), so no single task ever holds all rows.
+    """
+    ordered = df.orderBy(col)
+    schema = T.StructType(ordered.schema.fields + [T.StructField(out, T.LongType(), False)])
+    ranked = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    return ordered.sparkSession.createDataFrame(ranked, schema)
 
 
 _HEADER_SCHEMA = T.StructType([
