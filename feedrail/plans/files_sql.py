@@ -140,3 +140,46 @@ SELECT p.marketplace, p.root_category_id, k.year, k.week FROM pairs p, weeks k
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.marketplace = p.marketplace AND w.root_category_id = p.root_category_id
                   AND w.year = k.year AND w.week = k.week)
 """
+
+
+def _declared_case() -> str:
+    from feedrail.specs import FEEDS
+
+    arms = " ".join(
+        f"WHEN '{f.feed}' THEN [{', '.join(repr(c.name) for c in f.columns)}]" for f in FEEDS)
+    return f"CASE feed {arms} END"
+
+
+# Missing and extra header names per pending file.
+HEADER_DIFF_CTE = "WITH " + MANIFEST_CTE + ", " + PENDING_CTE + f""",
+e AS (
+  SELECT *, {_declared_case()} AS declared, list_transform(pairs, lambda x: split_part(x, '=', 1)) AS pkeys,
+    string_split(regexp_replace(regexp_replace(header, '^' || chr(65279), ''), '\\r$', ''), ',') AS names
+  FROM pending
+),
+x AS (SELECT *, list_filter(declared, lambda c: NOT list_contains(coalesce(pkeys, []), c)) AS expected FROM e),
+d AS (
+  SELECT rel_path, feed, header,
+    list_sort(list_distinct(list_filter(expected, lambda c: NOT list_contains(names, c)))) AS missing,
+    list_sort(list_distinct(list_filter(names, lambda c: NOT list_contains(expected, c)
+      OR len(list_filter(names, lambda y: y = c)) > 1))) AS extra
+  FROM x
+),
+diffs AS (
+  SELECT rel_path, feed, CASE WHEN header IS NOT NULL THEN missing END AS missing,
+    CASE WHEN header IS NOT NULL THEN extra END AS extra,
+    coalesce(header IS NOT NULL AND len(missing) = 0 AND len(extra) = 0, false) AS ok
+  FROM d
+)
+"""
+
+HEADER_DIFF_SQL = HEADER_DIFF_CTE + "SELECT rel_path, feed, missing, extra, ok FROM diffs"
+
+# Per feed: passes when no pending file is bad; plus an overall row.
+TABLE_GATE_SQL = HEADER_DIFF_CTE + ", " + FEEDS_CTE + """,
+g AS (SELECT f.feed, CAST(count(d.rel_path) FILTER (WHERE NOT d.ok) AS BIGINT) AS bad_files
+      FROM feeds f LEFT JOIN diffs d USING (feed) GROUP BY f.feed)
+SELECT feed, bad_files = 0 AS passed, bad_files FROM g
+UNION ALL
+SELECT 'ALL', bool_and(bad_files = 0), CAST(sum(bad_files) AS BIGINT) FROM g
+"""

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the audits and table jobs in ``maintenance.py``."""
 
 from feedrail.plans.files_sql import MANIFEST_CTE, pair_value
-from feedrail.plans.weekly_sql import WEEKLY_SELLER_FACT_SQL
+from feedrail.plans.weekly_sql import FACT_BODY, WEEKLY_SELLER_FACT_SQL, product_dimension_sql
 
 K = "marketplace, root_category_id, year, week, start_date, end_date, asin"
 VALUES = ("is_available, category_rank, subcategory_rank, brand, name, image_url, price, review_count, ratings, "
@@ -84,3 +84,36 @@ BACKFILL_WEEKS_SQL = "WITH fact AS (" + WEEKLY_SELLER_FACT_SQL + f""")
 SELECT {K}, seller_id, revenue, sales FROM fact
 WHERE start_date BETWEEN DATE '2023-01-02' AND DATE '2023-03-27'
 """
+
+
+# Product dimension of weeks before 2023 merged with the dimension of all weeks.
+UPSERT_SQL = (
+    "WITH t AS (" + product_dimension_sql("start_date < DATE '2023-01-01'") + "), s AS (" + product_dimension_sql()
+    + """)
+SELECT coalesce(s.marketplace, t.marketplace) AS marketplace,
+  coalesce(s.root_category_id, t.root_category_id) AS root_category_id, coalesce(s.asin, t.asin) AS asin,
+  coalesce(s.seller_id, t.seller_id) AS seller_id,
+  CASE WHEN s.asin IS NOT NULL THEN s.brand ELSE t.brand END AS brand,
+  CASE WHEN s.asin IS NOT NULL THEN s.category_path ELSE t.category_path END AS category_path,
+  CASE WHEN s.asin IS NOT NULL THEN s.seller_num ELSE t.seller_num END AS seller_num,
+  CASE WHEN s.asin IS NOT NULL THEN s.data_type ELSE t.data_type END AS data_type,
+  s.asin IS NOT NULL AS from_source
+FROM t FULL OUTER JOIN s ON t.marketplace = s.marketplace AND t.root_category_id = s.root_category_id
+  AND t.asin = s.asin AND t.seller_id = s.seller_id
+"""
+)
+
+# Weekly seller fact of the raw table after the append of new keys.
+_APPENDED_FACT = "WITH appended AS (" + APPEND_IGNORE_DUPLICATES_SQL + """),
+loaded AS (
+  SELECT a.marketplace, a.root_category_id, a.year, a.week, a.start_date, a.end_date, a.asin,
+    w.is_available, w.category_rank, w.subcategory_rank, w.price, w.review_count, w.ratings,
+    w.revenue, w.revenue_1p, w.revenue_3p, w.sales, w.sales_1p, w.sales_3p,
+    left(w.seller_id_mode, 1000) AS seller_id_mode
+  FROM appended a JOIN weekly_estimates w USING (file_id, line_no)
+)""" + FACT_BODY
+
+INCREMENTAL_WEEKLY_FACT_SQL = (
+    "SELECT marketplace, root_category_id, year, week, start_date, end_date, asin, seller_id, revenue, revenue_org "
+    "FROM (" + _APPENDED_FACT + ")"
+)

@@ -44,9 +44,9 @@ def _share(m: str) -> str:
 
 _MEASURES = ("revenue", "revenue_1p", "revenue_3p", "sales", "sales_1p", "sales_3p")
 
-# Weekly seller fact: one row per sales key and distinct seller, equal shares.
-WEEKLY_SELLER_FACT_SQL = (
-    "WITH " + LOADED_SALES_CTE + r""",
+# Weekly seller fact body over a CTE named ``loaded``: one row per sales key and distinct seller.
+FACT_BODY = (
+    r""",
 base AS (
   SELECT *, CAST(length(seller_id_mode) - length(replace(seller_id_mode, '|', '')) + 1 AS INTEGER) AS seller_num,
     CASE WHEN seller_id_mode IS NULL THEN [''] ELSE
@@ -64,6 +64,9 @@ FROM (SELECT *, unnest(sellers) AS seller_id FROM base)
 """
 )
 
+# Weekly seller fact over loaded sales rows.
+WEEKLY_SELLER_FACT_SQL = "WITH " + LOADED_SALES_CTE + FACT_BODY
+
 # Best row per product, by binary string order of breadcrumb, seller list, image URL.
 BEST_ROW_CTE = r"""
 best AS (
@@ -91,9 +94,12 @@ def _level_id(k: int) -> str:
             f"END AS category_id{k}")
 
 
-# Product dimension: best row, distinct sellers, flattened breadcrumb.
-PRODUCT_DIMENSION_SQL = (
-    "WITH " + LOADED_SALES_CTE + ", " + BEST_ROW_CTE + r""",
+
+def product_dimension_sql(where: str = "TRUE") -> str:
+    """Product dimension over the loaded sales rows that satisfy ``where``."""
+    best = BEST_ROW_CTE.replace("FROM loaded) WHERE rn = 1", f"FROM loaded WHERE {where}) WHERE rn = 1")
+    return (
+        "WITH " + LOADED_SALES_CTE + ", " + best + r""",
 base AS (
   SELECT *, CAST(length(seller_id_mode) - length(replace(seller_id_mode, '|', '')) + 1 AS INTEGER) AS seller_num,
     CASE WHEN seller_id_mode IS NULL THEN [''] ELSE
@@ -104,12 +110,16 @@ base AS (
 SELECT marketplace, root_category_id, asin, seller_id, brand, name, image_url,
   split_part(breadcrumb_path_category_ids, '|', 1) AS category_name,
   replace(breadcrumb_path_category_ids, '|', ' > ') AS category_path, """
-    + ", ".join(_level_id(k) for k in range(7))
-    + """,
+        + ", ".join(_level_id(k) for k in range(7))
+        + """,
   first_date_available, seller_num, seller_types, 0 AS data_type
 FROM (SELECT *, unnest(sellers) AS seller_id FROM base)
 """
-)
+    )
+
+
+# Product dimension: best row, distinct sellers, flattened breadcrumb.
+PRODUCT_DIMENSION_SQL = product_dimension_sql()
 
 # Per-row seller count.
 TOKEN_COUNT_SQL = """

@@ -27,6 +27,8 @@ CASES = [
     ("ledger_orphans", files.ledger_orphans_job, files_sql.LEDGER_ORPHANS_SQL),
     ("partition_inventory", files.partition_inventory_job, files_sql.PARTITION_INVENTORY_SQL),
     ("missing_weeks", files.missing_weeks_job, files_sql.MISSING_WEEKS_SQL),
+    ("header_diff", files.header_diff_job, files_sql.HEADER_DIFF_SQL),
+    ("table_gate", files.table_gate_job, files_sql.TABLE_GATE_SQL),
     ("newest_row_per_product", reports.newest_row_per_product_job, reports_sql.NEWEST_ROW_PER_PRODUCT_SQL),
     ("product_lifespan", reports.product_lifespan_job, reports_sql.PRODUCT_LIFESPAN_SQL),
     ("product_week_over_week", reports.product_week_over_week_job, reports_sql.PRODUCT_WEEK_OVER_WEEK_SQL),
@@ -54,6 +56,8 @@ CASES = [
     ("append_ignore_duplicates", maintenance.append_ignore_duplicates_job,
      maintenance_sql.APPEND_IGNORE_DUPLICATES_SQL),
     ("backfill_weeks", maintenance.backfill_weeks_job, maintenance_sql.BACKFILL_WEEKS_SQL),
+    ("upsert", maintenance.upsert_job, maintenance_sql.UPSERT_SQL),
+    ("incremental_weekly_fact", maintenance.incremental_weekly_fact_job, maintenance_sql.INCREMENTAL_WEEKLY_FACT_SQL),
 ]
 
 
