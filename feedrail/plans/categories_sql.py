@@ -70,3 +70,70 @@ SELECT d.marketplace, d.root_category_id, d.asin, d.seller_id, d.leaf_id, l.name
 FROM d LEFT JOIN names l ON l.marketplace = d.marketplace AND l.category_id = d.leaf_id
   LEFT JOIN names r ON r.marketplace = d.marketplace AND r.category_id = d.root_category_id
 """
+
+# Both tables' rows, one per (marketplace, start_date, category), and each marketplace's snapshot order.
+SNAPSHOT_CTE = f"""
+r AS (
+  SELECT 'category_snapshots' AS source, {_COLS} FROM category_snapshots
+  UNION ALL SELECT 'latest_categories', {_COLS} FROM latest_categories
+),
+node AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY marketplace, start_date, category_id ORDER BY source, line_no, file_id)
+      AS rn FROM r) WHERE rn = 1
+),
+ord AS (
+  SELECT marketplace, start_date, dense_rank() OVER (PARTITION BY marketplace ORDER BY start_date) AS idx,
+    lag(start_date) OVER (PARTITION BY marketplace ORDER BY start_date) AS prev_start,
+    lead(start_date) OVER (PARTITION BY marketplace ORDER BY start_date) AS next_start
+  FROM (SELECT DISTINCT marketplace, start_date FROM node)
+)
+"""
+
+CATEGORY_CHANGES_SQL = "WITH " + SNAPSHOT_CTE + """,
+cur AS (SELECT n.* FROM node n JOIN ord o USING (marketplace, start_date) WHERE o.prev_start IS NOT NULL),
+prev AS (SELECT n.*, o.start_date AS cur_start FROM node n JOIN ord o
+         ON o.marketplace = n.marketplace AND o.prev_start = n.start_date),
+j AS (
+  SELECT coalesce(c.marketplace, p.marketplace) AS marketplace, coalesce(c.start_date, p.cur_start) AS start_date,
+    coalesce(c.category_id, p.category_id) AS category_id, c.category_id IS NOT NULL AS now_,
+    p.category_id IS NOT NULL AS before_, trim(p.category_name) AS o_name, trim(c.category_name) AS n_name,
+    p.preceding_category_id AS o_parent, c.preceding_category_id AS n_parent, p.active AS o_active,
+    c.active AS n_active
+  FROM cur c FULL OUTER JOIN prev p ON c.marketplace = p.marketplace AND c.start_date = p.cur_start
+    AND c.category_id = p.category_id
+)
+SELECT marketplace, start_date, category_id, 'added' AS change, NULL::VARCHAR AS old_value, NULL::VARCHAR AS new_value
+FROM j WHERE NOT before_
+UNION ALL SELECT marketplace, start_date, category_id, 'removed', NULL, NULL FROM j WHERE NOT now_
+UNION ALL SELECT marketplace, start_date, category_id, 'renamed', o_name, n_name FROM j
+  WHERE now_ AND before_ AND o_name <> n_name
+UNION ALL SELECT marketplace, start_date, category_id, 'moved', CAST(o_parent AS VARCHAR), CAST(n_parent AS VARCHAR)
+  FROM j WHERE now_ AND before_ AND o_parent IS DISTINCT FROM n_parent
+UNION ALL SELECT marketplace, start_date, category_id, 'deactivated', NULL, NULL FROM j
+  WHERE now_ AND before_ AND o_active = true AND n_active = false
+UNION ALL SELECT marketplace, start_date, category_id, 'reactivated', NULL, NULL FROM j
+  WHERE now_ AND before_ AND o_active = false AND n_active = true
+"""
+
+CATEGORY_HISTORY_SQL = "WITH " + SNAPSHOT_CTE + """,
+r2 AS (
+  SELECT n.marketplace, n.category_id, n.start_date, o.idx, trim(n.category_name) AS nm,
+    n.preceding_category_id AS par, n.active
+  FROM node n JOIN ord o USING (marketplace, start_date)
+),
+g AS (
+  SELECT *, CASE WHEN lag(idx) OVER w = idx - 1 AND lag(nm) OVER w IS NOT DISTINCT FROM nm
+                  AND lag(par) OVER w IS NOT DISTINCT FROM par AND lag(active) OVER w IS NOT DISTINCT FROM active
+                 THEN 0 ELSE 1 END AS newv
+  FROM r2 WINDOW w AS (PARTITION BY marketplace, category_id ORDER BY idx)
+),
+v AS (SELECT *, sum(newv) OVER (PARTITION BY marketplace, category_id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS ver
+      FROM g),
+agg AS (SELECT marketplace, category_id, ver, min(idx) AS first_idx, max(idx) AS last_idx FROM v GROUP BY ALL)
+SELECT a.marketplace, a.category_id, f.start_date AS valid_from, o.next_start AS valid_to, f.nm AS category_name,
+  f.par AS preceding_category_id, f.active, o.next_start IS NULL AS is_current
+FROM agg a
+JOIN v f ON f.marketplace = a.marketplace AND f.category_id = a.category_id AND f.idx = a.first_idx
+JOIN ord o ON o.marketplace = a.marketplace AND o.idx = a.last_idx
+"""

@@ -72,6 +72,8 @@ CATEGORY_CASES = [
     ("category_ancestors", categories.category_ancestors_job, categories_sql.CATEGORY_ANCESTORS_SQL),
     ("category_path_rebuild", categories.category_path_rebuild_job, categories_sql.CATEGORY_PATH_REBUILD_SQL),
     ("category_name_lookup", categories.category_name_lookup_job, categories_sql.CATEGORY_NAME_LOOKUP_SQL),
+    ("category_changes", categories.category_changes_job, categories_sql.CATEGORY_CHANGES_SQL),
+    ("category_history", categories.category_history_job, categories_sql.CATEGORY_HISTORY_SQL),
 ]
 
 
