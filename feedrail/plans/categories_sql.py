@@ -137,3 +137,65 @@ FROM agg a
 JOIN v f ON f.marketplace = a.marketplace AND f.category_id = a.category_id AND f.idx = a.first_idx
 JOIN ord o ON o.marketplace = a.marketplace AND o.idx = a.last_idx
 """
+
+_ALL_COLS = ("file_id, line_no, marketplace, end_date, start_date, category_id, active, category_name, "
+             "preceding_category_id, root_category_id, root_category_name, path_by_id, path_by_name, "
+             "path_by_id_array, path_by_name_array, category_tree_level, subcategory_count, updated_at")
+
+# Per category and snapshot: repeated ids, orphans, cycles, wrong levels, stale paths and child counts.
+CATEGORY_TREE_CHECK_SQL = "WITH RECURSIVE " + CHAIN_CTE + f""",
+full_rows AS (
+  SELECT 'category_snapshots' AS source, {_ALL_COLS} FROM category_snapshots
+  UNION ALL SELECT 'latest_categories', {_ALL_COLS} FROM latest_categories
+),
+full_node AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, marketplace, start_date, category_id ORDER BY line_no, file_id)
+      AS rn FROM full_rows) WHERE rn = 1
+),
+dup AS (
+  SELECT source, marketplace, start_date, category_id FROM (
+    SELECT DISTINCT * EXCLUDE (file_id, line_no) FROM full_rows)
+  GROUP BY ALL HAVING count(*) > 1
+),
+kids AS (
+  SELECT source, marketplace, start_date, preceding_category_id AS category_id, count(DISTINCT category_id) AS n
+  FROM full_rows WHERE preceding_category_id IS NOT NULL GROUP BY ALL
+),
+lastc AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, marketplace, start_date, category_id
+                                              ORDER BY distance DESC) AS k FROM chain) WHERE k = 1
+),
+st AS (
+  SELECT n.source, n.marketplace, n.start_date, n.category_id, n.preceding_category_id, n.category_tree_level,
+    n.path_by_id, n.subcategory_count,
+    CASE WHEN n.preceding_category_id IS NULL THEN [n.category_id] ELSE l.path END AS path,
+    n.preceding_category_id IS NULL OR (a.category_id IS NOT NULL AND a.preceding_category_id IS NULL) AS at_root,
+    n.preceding_category_id = n.category_id OR a.preceding_category_id = n.category_id AS to_self,
+    n.preceding_category_id IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM node p WHERE p.source = n.source AND p.marketplace = n.marketplace
+        AND p.start_date = n.start_date AND p.category_id = n.preceding_category_id) AS orphan
+  FROM full_node n
+  LEFT JOIN lastc l ON l.source = n.source AND l.marketplace = n.marketplace AND l.start_date = n.start_date
+    AND l.category_id = n.category_id
+  LEFT JOIN node a ON a.source = n.source AND a.marketplace = n.marketplace AND a.start_date = n.start_date
+    AND a.category_id = l.ancestor_id
+),
+codes AS (
+  SELECT st.source, st.marketplace, st.start_date, st.category_id, list_sort(list_filter([
+    CASE WHEN d.category_id IS NOT NULL THEN 'duplicate' END,
+    CASE WHEN orphan THEN 'orphan' END,
+    CASE WHEN coalesce(to_self, false) THEN 'cycle' END,
+    CASE WHEN at_root AND category_tree_level <> len(path) THEN 'level_mismatch' END,
+    CASE WHEN at_root AND path_by_id IS DISTINCT FROM
+      array_to_string(list_reverse(list_transform(path, lambda x: CAST(x AS VARCHAR))), '|') THEN 'path_mismatch' END,
+    CASE WHEN subcategory_count IS DISTINCT FROM CAST(coalesce(k.n, 0) AS INTEGER) THEN 'count_mismatch' END
+  ], lambda x: x IS NOT NULL)) AS problems
+  FROM st
+  LEFT JOIN dup d ON d.source = st.source AND d.marketplace = st.marketplace AND d.start_date = st.start_date
+    AND d.category_id = st.category_id
+  LEFT JOIN kids k ON k.source = st.source AND k.marketplace = st.marketplace AND k.start_date = st.start_date
+    AND k.category_id = st.category_id
+)
+SELECT * FROM codes WHERE len(problems) > 0
+"""

@@ -74,6 +74,7 @@ CATEGORY_CASES = [
     ("category_name_lookup", categories.category_name_lookup_job, categories_sql.CATEGORY_NAME_LOOKUP_SQL),
     ("category_changes", categories.category_changes_job, categories_sql.CATEGORY_CHANGES_SQL),
     ("category_history", categories.category_history_job, categories_sql.CATEGORY_HISTORY_SQL),
+    ("category_tree_check", categories.category_tree_check_job, categories_sql.CATEGORY_TREE_CHECK_SQL),
 ]
 
 
