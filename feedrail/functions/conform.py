@@ -26,6 +26,11 @@ NULL_MARKERS = ("\\N", "NULL")
 _NUM_PREFIX = r"^[ \t\r\n]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 _NUM_FULL = r"^[ \t\r\n]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t\r\n]*$"
 
+# Numeric text is parsed at this many fraction digits before rounding to the
+# target scale, so rounding happens once (22 integer digits fit; beyond that
+# the value clamps through its double approximation).
+_PARSE = T.DecimalType(38, 16)
+
 _INT_RANGE = {
     "tinyint": (-(2**7), 2**7 - 1),
     "smallint": (-(2**15), 2**15 - 1),
@@ -51,7 +56,7 @@ def _clamped_decimal(num: Column, precision: int, scale: int) -> Column:
     Values beyond the type's range clamp to its bounds.
     """
     bound = Decimal(10) ** (precision - scale) - Decimal(1).scaleb(-scale)
-    wide = num.try_cast(T.DecimalType(38, min(scale + 2, 38 - precision + scale)))
+    wide = num.try_cast(_PARSE)
     as_double = num.try_cast("double")
     rounded = F.round(wide, scale)
     return (
@@ -68,7 +73,7 @@ def lenient_integer(s: Column, dtype: str = "bigint", mode: str = "lenient") ->
     num = _numeric_text(s, mode)
     if mode == "lenient":
         num = F.when(num == "", F.lit("0")).otherwise(num)
-    wide = num.try_cast(T.DecimalType(38, 1))
+    wide = num.try_cast(_PARSE)
     as_double = num.try_cast("double")
     rounded = F.round(wide, 0)
     out = (
@@ -89,8 +94,7 @@ def lenient_decimal(s: Column, precision: int, scale: int, mode: str = "lenient"
         num = F.when(num == "", F.lit("0")).otherwise(num)
         out = _clamped_decimal(num, precision, scale)
     else:
-        out = F.round(num.try_cast(T.DecimalType(38, min(scale + 2, 38 - precision + scale))), scale).try_cast(
-            T.DecimalType(precision, scale))
+        out = F.round(num.try_cast(_PARSE), scale).try_cast(T.DecimalType(precision, scale))
     return F.when(~_is_null_marker(s), out)
 
 

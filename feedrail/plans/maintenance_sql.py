@@ -117,3 +117,76 @@ INCREMENTAL_WEEKLY_FACT_SQL = (
     "SELECT marketplace, root_category_id, year, week, start_date, end_date, asin, seller_id, revenue, revenue_org "
     "FROM (" + _APPENDED_FACT + ")"
 )
+
+
+_NUM = r"regexp_extract(cell_text, '^[ \t\r\n]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)', 1)"
+_NULL = "cell_text IS NULL OR cell_text IN ('\\N', 'NULL')"
+
+
+def _lenient(dtype: str, width: int | None) -> str:
+    """Lenient text-to-type rule for one declared type, rendered as text."""
+    num = f"(CASE WHEN {_NUM} = '' THEN '0' ELSE {_NUM} END)"
+    exact = f"coalesce(TRY_CAST({num} AS DECIMAL(38,16)), TRY_CAST(TRY_CAST({num} AS DOUBLE) AS DECIMAL(38,16)))"
+    dbl = f"TRY_CAST({num} AS DOUBLE)"
+    if dtype in ("bigint", "int"):
+        lo, hi = (-(2**63), 2**63 - 1) if dtype == "bigint" else (-(2**31), 2**31 - 1)
+        v = (f"CASE WHEN {dbl} >= {float(hi)} THEN {hi} WHEN {dbl} <= {float(lo)} THEN {lo} "
+             f"ELSE CAST(round({exact}, 0) AS HUGEINT) END")
+        return f"CAST({v} AS VARCHAR)"
+    if dtype.startswith("decimal"):
+        p, s = (int(x) for x in dtype[8:-1].split(","))
+        bound = f"{'9' * (p - s)}.{'9' * s}" if s else "9" * p
+        v = (f"CASE WHEN {dbl} > {bound} OR round({exact}, {s}) > {bound} THEN CAST({bound} AS DECIMAL({p},{s})) "
+             f"WHEN {dbl} < -{bound} OR round({exact}, {s}) < -{bound} THEN CAST(-{bound} AS DECIMAL({p},{s})) "
+             f"ELSE CAST(round({exact}, {s}) AS DECIMAL({p},{s})) END")
+        return f"CAST({v} AS VARCHAR)"
+    if dtype == "boolean":
+        return ("CASE WHEN lower(trim(cell_text)) IN ('true', '1') THEN 'true' "
+                "WHEN lower(trim(cell_text)) IN ('false', '0') THEN 'false' END")
+    if dtype == "date":
+        return ("CASE WHEN regexp_matches(trim(cell_text), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$') "
+                "THEN CAST(TRY_CAST(left(trim(cell_text), 10) AS DATE) AS VARCHAR) END")
+    if dtype == "timestamp_ntz":
+        return ("CASE WHEN regexp_matches(trim(cell_text), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9:.]+)?$') "
+                "THEN CAST(TRY_CAST(trim(cell_text) AS TIMESTAMP) AS VARCHAR) END")
+    return f"left(cell_text, {width})" if width else "cell_text"
+
+
+def _conform_case() -> str:
+    from feedrail.specs import FEEDS
+
+    seen: dict[str, str] = {}
+    for f in FEEDS:
+        for c in f.columns:
+            seen.setdefault(c.name, f"WHEN '{c.name}' THEN {_lenient(c.dtype, c.width)}")
+    return f"CASE WHEN {_NULL} THEN NULL ELSE CASE column_name {' '.join(seen.values())} END END"
+
+
+# Each raw cell converted by the lenient rules of its column's declared type.
+CONFORM_TYPES_SQL = f"SELECT file_id, line_no, column_name, {_conform_case()} AS value FROM raw_cells"
+
+
+def _rejects_sql() -> str:
+    from feedrail.specs import WEEKLY_SALES
+
+    order = ["start_date", "end_date", "asin", "marketplace", "root_category_id", "year", "week"]
+    pivots = ", ".join(f"max(CASE WHEN column_name = '{c}' THEN cell_text END) AS raw_{c}" for c in order)
+    bad = {}
+    for c in order:
+        col = WEEKLY_SALES.col(c)
+        conv = _lenient(col.dtype, col.width).replace("cell_text", f"raw_{c}")
+        nul = _NULL.replace("cell_text", f"raw_{c}")
+        bad[c] = (f"(CASE WHEN raw_{c} IS NOT NULL THEN (CASE WHEN {nul} THEN NULL ELSE {conv} END) IS NULL "
+                  f"ELSE w.{c} IS NULL END)")
+    which = " ".join(f"WHEN {bad[c]} THEN '{c}'" for c in order)
+    text = " ".join(f"WHEN {bad[c]} THEN raw_{c}" for c in order)
+    return f"""
+WITH cells AS (SELECT file_id, line_no, {pivots} FROM raw_cells GROUP BY file_id, line_no),
+j AS (SELECT w.file_id, w.line_no, CASE {which} END AS column_name, CASE {text} END AS cell_text
+      FROM weekly_estimates w LEFT JOIN cells USING (file_id, line_no))
+SELECT * FROM j WHERE column_name IS NOT NULL
+"""
+
+
+# Weekly lines whose key is NULL after conversion: the first such key column and its text.
+CONFORM_REJECTS_SQL = _rejects_sql()

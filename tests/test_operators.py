@@ -36,6 +36,9 @@ def _one(spark, text, dtype, width=None, mode="lenient"):
     ("1e3", "bigint", None, 1000),
     ("1.5", "int", None, 2),
     ("-1.5", "int", None, -2),
+    ("2.45", "int", None, 2),
+    ("4.4499", "decimal(3,1)", None, Decimal("4.4")),
+    ("1.005", "decimal(10,2)", None, Decimal("1.01")),
     ("4.45", "decimal(3,1)", None, Decimal("4.5")),
     ("123.4", "decimal(3,1)", None, Decimal("99.9")),
     ("-123.4", "decimal(3,1)", None, Decimal("-99.9")),

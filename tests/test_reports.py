@@ -57,6 +57,8 @@ CASES = [
      maintenance_sql.APPEND_IGNORE_DUPLICATES_SQL),
     ("backfill_weeks", maintenance.backfill_weeks_job, maintenance_sql.BACKFILL_WEEKS_SQL),
     ("upsert", maintenance.upsert_job, maintenance_sql.UPSERT_SQL),
+    ("conform_types", maintenance.conform_types_job, maintenance_sql.CONFORM_TYPES_SQL),
+    ("conform_rejects", maintenance.conform_rejects_job, maintenance_sql.CONFORM_REJECTS_SQL),
     ("incremental_weekly_fact", maintenance.incremental_weekly_fact_job, maintenance_sql.INCREMENTAL_WEEKLY_FACT_SQL),
 ]
 
