@@ -183,3 +183,57 @@ SELECT feed, bad_files = 0 AS passed, bad_files FROM g
 UNION ALL
 SELECT 'ALL', bool_and(bad_files = 0), CAST(sum(bad_files) AS BIGINT) FROM g
 """
+
+
+def _declared_keys_case() -> str:
+    from feedrail.specs import FEEDS
+
+    arms = " ".join(f"WHEN '{f.feed}' THEN [{', '.join(repr(k) for k in f.path_keys)}]" for f in FEEDS)
+    return f"CASE feed {arms} END"
+
+
+# Files whose directory segments do not read as the feed's declared partition keys.
+PARTITION_PATH_ERRORS_SQL = "WITH " + MANIFEST_CTE + f""",
+x AS (
+  SELECT file_id, rel_path, pairs, list_slice(segs, 1, len(segs) - 1) AS dirs, {_declared_keys_case()} AS declared
+  FROM m
+),
+c AS (
+  SELECT file_id, rel_path, list_sort(list_filter([
+    CASE WHEN len(pairs) = 0 THEN 'no_partition' END,
+    CASE WHEN len(list_filter(pairs, lambda p: NOT list_contains(declared, split_part(p, '=', 1)))) > 0
+         THEN 'unknown_key' END,
+    CASE WHEN len(list_filter(pairs, lambda p:
+           (split_part(p, '=', 1) IN ('root_category_id', 'year')
+              AND NOT regexp_full_match(substr(p, strpos(p, '=') + 1), '[+-]?[0-9]+'))
+           OR (split_part(p, '=', 1) = 'week' AND (length(substr(p, strpos(p, '=') + 1)) < 1
+                                                  OR length(substr(p, strpos(p, '=') + 1)) > 3))
+           OR (split_part(p, '=', 1) = 'marketplace' AND length(substr(p, strpos(p, '=') + 1)) > 5))) > 0
+         THEN 'bad_value' END,
+    CASE WHEN len(list_filter(dirs, lambda s: NOT contains(s, '='))) > 0 THEN 'extra_segment' END,
+    CASE WHEN len(list_filter(dirs, lambda s: len(string_split(s, '=')) > 2)) > 0 THEN 'double_equals' END
+  ], lambda v: v IS NOT NULL)) AS problems
+  FROM x
+)
+SELECT file_id, rel_path, problems FROM c WHERE len(problems) > 0
+"""
+
+# Base names shared by several paths, or ledgered under other partition values.
+BASENAME_COLLISIONS_SQL = "WITH " + MANIFEST_CTE + ", " + IDENTITY_CTE + """,
+names AS (SELECT DISTINCT feed, table_name, file_name FROM ident),
+per AS (
+  SELECT n.feed, n.file_name,
+    (SELECT count(DISTINCT rel_path) FROM ident i WHERE i.feed = n.feed AND i.file_name = n.file_name) AS paths,
+    (SELECT count(*) FROM loaded_files l WHERE l.table_name = n.table_name AND l.file_name = n.file_name)
+      AS ledger_rows,
+    (SELECT count(*) FROM ident i WHERE i.feed = n.feed AND i.file_name = n.file_name AND NOT EXISTS (
+       SELECT 1 FROM loaded_files l WHERE l.table_name = i.t AND l.marketplace = i.mk AND l.root_category_id = i.rc
+         AND l.year = i.yr AND l.week = i.wk AND l.file_name = i.file_name)) AS not_own,
+    EXISTS (SELECT 1 FROM loaded_files l, ident i WHERE l.table_name = n.table_name AND l.file_name = n.file_name
+       AND i.feed = n.feed AND i.file_name = n.file_name
+       AND (l.marketplace, l.root_category_id, l.year, l.week) IS DISTINCT FROM (i.mk, i.rc, i.yr, i.wk)) AS other
+  FROM names n
+)
+SELECT feed, file_name, paths, ledger_rows, CASE WHEN ledger_rows > 0 THEN not_own ELSE 0 END AS skipped
+FROM per WHERE paths >= 2 OR other
+"""

@@ -190,3 +190,8 @@ SELECT * FROM j WHERE column_name IS NOT NULL
 
 # Weekly lines whose key is NULL after conversion: the first such key column and its text.
 CONFORM_REJECTS_SQL = _rejects_sql()
+
+# The weekly seller fact appended to an empty keyed table.
+APPEND_ROWS_SQL = "WITH fact AS (" + WEEKLY_SELLER_FACT_SQL + f""")
+SELECT {K}, seller_id, revenue FROM fact
+"""

@@ -29,6 +29,9 @@ CASES = [
     ("missing_weeks", files.missing_weeks_job, files_sql.MISSING_WEEKS_SQL),
     ("header_diff", files.header_diff_job, files_sql.HEADER_DIFF_SQL),
     ("table_gate", files.table_gate_job, files_sql.TABLE_GATE_SQL),
+    ("partition_path_errors", files.partition_path_errors_job, files_sql.PARTITION_PATH_ERRORS_SQL),
+    ("basename_collisions", files.basename_collisions_job, files_sql.BASENAME_COLLISIONS_SQL),
+    ("append_rows", maintenance.append_rows_job, maintenance_sql.APPEND_ROWS_SQL),
     ("newest_row_per_product", reports.newest_row_per_product_job, reports_sql.NEWEST_ROW_PER_PRODUCT_SQL),
     ("product_lifespan", reports.product_lifespan_job, reports_sql.PRODUCT_LIFESPAN_SQL),
     ("product_week_over_week", reports.product_week_over_week_job, reports_sql.PRODUCT_WEEK_OVER_WEEK_SQL),
