@@ -32,9 +32,9 @@ from feedrail.operators import files as fops
 from feedrail.operators.firsts import first_per_key
 from feedrail.operators.loaded import cut_to_widths, key_is_complete
 from feedrail.plans.weekly import run_timestamp
-from feedrail.sources.manifest import LEDGER_KEY, ledger_identity, pair_value, with_path_columns
+from feedrail.sources.manifest import LEDGER_KEY, pair_value, with_path_columns
 from feedrail.sources.store import list_files, read_headers, scan_csv
-from feedrail.specs import PATH_KEY_COLS, FeedSpec
+from feedrail.specs import FeedSpec
 
 LEDGER_SCHEMA = ("table_name string, marketplace string, root_category_id bigint, year int, week string, "
                  "file_name string, created_datetime timestamp_ntz, modified_datetime timestamp_ntz")
@@ -178,5 +178,3 @@ def ingest_report(loads: list[FeedLoad], spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, files_found bigint, files_pending bigint, passed boolean, "
                                        "files_loaded bigint, rows_read bigint")
 
-
-__all__ = ["PATH_KEY_COLS", "ledger_identity"]
