@@ -124,13 +124,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: str, ledger_path: str,
               ts: dt.datetime | None = None, write_ledger: bool = True, only: DataFrame | None = None,
-              mode: str = "lenient", files: DataFrame | None = None) -> FeedLoad:
+              mode: str = "lenient", files: DataFrame | None = None,
+              quarantine_path: str | None = None) -> FeedLoad:
     """Load one feed's pending files into the raw table at ``raw_path``.
 
     ``only`` restricts the run to some pending files (by ``rel_path``).
     ``write_ledger=False`` stops after the data is appended, as an
     interrupted run would. ``files`` (feed, rel_path, file_name) replaces the
-    listing, e.g. with the files a stream has just seen.
+    listing, e.g. with the files a stream has just seen. Lines whose key is
+    NULL after conversion never reach the raw table; with ``quarantine_path``
+    they are appended there (path, line, key columns, run time) before the
+    data append.
     """
     ts = run_timestamp(ts)
     stamp = F.lit(ts).cast("timestamp_ntz")
@@ -149,7 +153,9 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
 
     lines = typed_lines(spark, store_root, checks, spec, mode).cache()
     rows_read = lines.count()
-    rejects = lines.where(~key_is_complete(spec)).select("rel_path", "line_no")
+    rejects = lines.where(~key_is_complete(spec)).select("rel_path", "line_no", *spec.key)
+    if quarantine_path:
+        rejects.withColumn("rejected_at", stamp).write.mode("append").parquet(quarantine_path)
     complete = cut_to_widths(lines.where(key_is_complete(spec)), spec)
     winners = first_per_key(complete, list(spec.key), [F.col("rel_path"), F.col("line_no")])
     new = winners.join(raw.select(*spec.key), list(spec.key), "left_anti")
