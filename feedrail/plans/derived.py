@@ -126,3 +126,35 @@ def product_preview(loaded: DataFrame) -> DataFrame:
         *PRODUCT_KEY, "seller_id", "brand", "name", "image_url", "category_path", "category",
         *[f"category_id_{k}" for k in range(7)], "seller_num", "seller_types",
     )
+
+
+def _stored_or_empty(spark, path: str | None, schema) -> DataFrame:
+    if path:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            pass
+    return spark.createDataFrame([], schema)
+
+
+def refresh_stored(raw: DataFrame, current_path: str | None, out_path: str, table: str = "fact") -> DataFrame:
+    """Rebuild a derived table from the raw table and merge it into its stored version.
+
+    ``raw`` is the loaded raw weekly table with its audit columns; derived
+    rows copy those times. The merge inserts new keys, overwrites matched
+    rows (NULLs included) while keeping their ``created_datetime``, and never
+    deletes. Parquet cannot be updated in place, so the merged table is
+    written to ``out_path``; readers then switch from ``current_path``.
+    """
+    from feedrail.operators.tables import upsert
+    from feedrail.specs import DIM_KEY, FACT_KEY
+
+    if table == "fact":
+        fresh, key, cols = weekly_seller_fact(raw, keep_audit=True), FACT_KEY, FACT_COLUMNS
+    else:
+        fresh, key, cols = product_dimension(raw, keep_audit=True), DIM_KEY, DIM_COLUMNS
+    current = _stored_or_empty(raw.sparkSession, current_path, fresh.schema)
+    update = [c for c in cols if c not in key] + ["modified_datetime"]
+    merged = upsert(current, fresh, key, update).drop("from_source")
+    merged.write.parquet(out_path)
+    return raw.sparkSession.read.parquet(out_path)
