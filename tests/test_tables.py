@@ -80,3 +80,35 @@ def test_backfill_rewrites_only_weeks_in_range(spark):
     backfill_weeks(spark, changed, path, dt.date(2023, 1, 9), dt.date(2023, 1, 9))
     again = {(str(r.start_date), r.seller_id): r.revenue for r in spark.read.parquet(path).collect()}
     assert again == got
+
+
+def test_fact_slices_union_to_the_whole_fact(spark):
+    from feedrail.plans import maintenance, weekly
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    whole = weekly.weekly_seller_fact_job(spark, root)
+    n = 8
+    parts = None
+    for i in range(n):
+        p = maintenance.weekly_seller_fact_slice(spark, root, n, i)
+        parts = p if parts is None else parts.unionByName(p)
+    assert parts.count() == whole.count()
+    assert parts.exceptAll(whole).count() == 0 and whole.exceptAll(parts).count() == 0
+
+
+def test_bucketed_table_created_once(spark):
+    from feedrail.plans import maintenance
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    first = maintenance.bucketed_table_job(spark, root).collect()
+    again = maintenance.bucketed_table_job(spark, root).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    per_asin = {}
+    for r in first:
+        per_asin.setdefault(r.asin, set()).add(r.bucket)
+    assert all(len(b) == 1 for b in per_asin.values())
+    assert all(0 <= r.bucket < 1024 for r in first)
