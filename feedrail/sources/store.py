@@ -1,7 +1,8 @@
 """Reading a CSV file store: listing, header-only reads and typed scans.
 
-Listing uses Spark's file index (the same listing any file scan makes, run
-as a distributed job when there are many directories). Header reads run on
+Listing walks the feed's directories on the executors (one task per group
+of top-level directories), so a listing of millions of files is a
+distributed DataFrame, never a driver-side list. Header reads run on
 the executors, one short read per file. Data is read by Spark's CSV reader,
 one read per distinct header layout, so columns bind by name even when files
 order them differently.
@@ -15,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from feedrail.sources.manifest import BOM, CSV_SUFFIX, STORE_PREFIX
 
@@ -34,27 +34,60 @@ def join_path(root: str, rel: str) -> str:
     return root.rstrip("/") + "/" + rel
 
 
+def _filesystem(uri: str):
+    """A pyarrow file system and the path inside it (local, HDFS, S3, ...)."""
+    import pyarrow.fs as pafs
+
+    if "://" in uri and not uri.startswith("file:"):
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), _local_path(uri)
+
+
+def _walk(store_root: str, feed: str):
+    """Executor-side listing: every ``.csv`` file below each directory of a batch."""
+    def run(batches):
+        import pyarrow.fs as pafs
+
+        fs, base = _filesystem(store_root)
+        base = base.rstrip("/") + "/"
+        for pdf in batches:
+            out = []
+            for d in pdf["dir"]:
+                sub = _filesystem(d)[1]
+                for info in fs.get_file_info(pafs.FileSelector(sub, recursive=True)):
+                    if info.type == pafs.FileType.File and info.path.endswith(CSV_SUFFIX):
+                        out.append(info.path[len(base):] if info.path.startswith(base) else info.path)
+            yield pd.DataFrame({"feed": [feed] * len(out), "rel_path": out})
+
+    return run
+
+
 def list_files(spark: SparkSession, store_root: str, feed: str) -> DataFrame:
     """Every ``.csv`` file (case-sensitive suffix) below the feed's root, at any depth.
 
     ``rel_path`` is relative to the store root; ``ord`` is the 1-based rank of
     ``rel_path`` in binary order. Zero-byte and header-only files are listed;
-    a missing root gives no rows.
+    a missing root gives no rows. Only the feed root's immediate entries are
+    listed on the driver; each sub-directory is walked by an executor task,
+    so the full listing never passes through the driver.
     """
+    import pyarrow.fs as pafs
+
     feed_root = join_path(store_root, f"{STORE_PREFIX}{feed}")
+    fs, root_path = _filesystem(feed_root)
+    base = _filesystem(store_root)[1].rstrip("/") + "/"
     try:
-        found = (spark.read.format("text").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "*" + CSV_SUFFIX).load(feed_root).inputFiles())
-    except AnalysisException:
-        found = []
-    base = _local_path(store_root).rstrip("/") + "/"
-    rels = []
-    for uri in found:
-        path = _local_path(uri)
-        if path.startswith(base) and path.endswith(CSV_SUFFIX):
-            rels.append((feed, path[len(base):]))
-    df = spark.createDataFrame(rels, "feed string, rel_path string")
-    return with_global_rank(df, "rel_path", "ord").select(
+        top = fs.get_file_info(pafs.FileSelector(root_path, recursive=False))
+    except (FileNotFoundError, OSError):
+        top = []
+    dirs = [join_path(store_root, i.path[len(base):]) for i in top if i.type == pafs.FileType.Directory]
+    here = [(feed, i.path[len(base):]) for i in top
+            if i.type == pafs.FileType.File and i.path.endswith(CSV_SUFFIX)]
+    seeds = spark.createDataFrame([(d,) for d in dirs], "dir string")
+    walked = seeds.repartition(max(1, min(len(dirs), spark.sparkContext.defaultParallelism * 4)), "dir").mapInPandas(
+        _walk(store_root, feed), "feed string, rel_path string")
+    listed = walked.unionByName(spark.createDataFrame(here, "feed string, rel_path string"))
+    return with_global_rank(listed, "rel_path", "ord").select(
         "feed", "rel_path", F.substring_index("rel_path", "/", -1).alias("file_name"), "ord")
 
 
