@@ -112,3 +112,28 @@ def test_bucketed_table_created_once(spark):
         per_asin.setdefault(r.asin, set()).add(r.bucket)
     assert all(len(b) == 1 for b in per_asin.values())
     assert all(0 <= r.bucket < 1024 for r in first)
+
+
+def test_record_loaded_files_is_idempotent(spark):
+    from feedrail.operators import files as fops
+    from feedrail.plans import files
+    from feedrail.sources.manifest import LEDGER_KEY
+    from feedrail.sources.tables import Tables
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.01")
+    ts = dt.datetime(2023, 12, 26)
+    t = Tables(spark, root)
+    once = files.record_loaded_files_job(spark, root, ts)
+    prior = t.loaded_files.select(*LEDGER_KEY, "created_datetime")
+    assert prior.exceptAll(once).count() == 0
+    assert once.groupBy(*LEDGER_KEY).count().where("count > 1").count() == 0
+    new = once.exceptAll(prior)
+    passing = files.passing_pending(t.feed_files, t.loaded_files, spark)
+    assert new.count() == fops.ledger_rows_for(passing, ts).select(*LEDGER_KEY).distinct().join(
+        prior.select(*LEDGER_KEY), list(LEDGER_KEY), "left_anti").count()
+    ledger_after = once.withColumn("modified_datetime", F.col("created_datetime"))
+    twice = fops.record_loaded(ledger_after, passing, ts).select(*LEDGER_KEY, "created_datetime")
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    assert all(r.created_datetime == ts for r in new.collect())
