@@ -83,13 +83,13 @@ def problem_text() -> F.Column:
 
 
 def typed_lines(spark: SparkSession, store_root: str, files: DataFrame, spec: FeedSpec,
-                mode: str = "lenient") -> DataFrame:
+                mode: str = "lenient", bind: str = "name") -> DataFrame:
     """Data lines of passing files as typed rows with ``rel_path`` and ``line_no``.
 
     Path values come from each file's path; CSV values bind by name. Cell
     text is converted by the declared type and cut to its width.
     """
-    text = scan_csv(spark, store_root, files.select("rel_path", "columns"), spec.csv_names)
+    text = scan_csv(spark, store_root, files.select("rel_path", "columns"), spec.csv_names, bind)
     paths = with_path_columns(files.select("feed", "rel_path"))
     text = text.join(paths.select("rel_path", "pairs"), "rel_path")
     cols = []
@@ -125,7 +125,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: str, ledger_path: str,
               ts: dt.datetime | None = None, write_ledger: bool = True, only: DataFrame | None = None,
               mode: str = "lenient", files: DataFrame | None = None,
-              quarantine_path: str | None = None) -> FeedLoad:
+              quarantine_path: str | None = None, bind: str = "name") -> FeedLoad:
     """Load one feed's pending files into the raw table at ``raw_path``.
 
     ``only`` restricts the run to some pending files (by ``rel_path``).
@@ -134,7 +134,8 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
     listing, e.g. with the files a stream has just seen. Lines whose key is
     NULL after conversion never reach the raw table; with ``quarantine_path``
     they are appended there (path, line, key columns, run time) before the
-    data append.
+    data append. ``bind="position"`` binds CSV fields by position instead of
+    by header name.
     """
     ts = run_timestamp(ts)
     stamp = F.lit(ts).cast("timestamp_ntz")
@@ -151,7 +152,7 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
     if not passed or n_pending == 0:
         return FeedLoad(spec.feed, checks, passed, raw.where(F.lit(False)), empty_rejects, n_found, n_pending, 0, 0)
 
-    lines = typed_lines(spark, store_root, checks, spec, mode).cache()
+    lines = typed_lines(spark, store_root, checks, spec, mode, bind).cache()
     rows_read = lines.count()
     rejects = lines.where(~key_is_complete(spec)).select("rel_path", "line_no", *spec.key)
     if quarantine_path:

@@ -155,9 +155,13 @@ def read_headers(files: DataFrame, store_root: str) -> DataFrame:
     return files.select("rel_path").mapInPandas(run, _HEADER_SCHEMA)
 
 
-def scan_csv(spark: SparkSession, store_root: str, files: DataFrame, declared: list[str]) -> DataFrame:
+def scan_csv(spark: SparkSession, store_root: str, files: DataFrame, declared: list[str],
+             bind: str = "name") -> DataFrame:
     """Data lines of ``files`` (``rel_path``, ``columns``) as text, bound by header name.
 
+    ``bind="position"`` instead takes the i-th field as the i-th declared
+    column whatever the header says, as a positional bulk load does.
+
     Returns ``rel_path``, ``line_no`` (1-based data line) and one text column
     per ``declared`` name (NULL only when the file lacks that column). Files
     are grouped by their header layout; each group is one CSV read with the
@@ -178,7 +182,8 @@ def scan_csv(spark: SparkSession, store_root: str, files: DataFrame, declared: l
               .option("quote", '"').option("escape", '"').option("nullValue", NEVER_NULL)
               .option("mode", "PERMISSIVE").csv(paths))
         first = {}
-        for i, name in enumerate(layout):
+        bound = declared if bind == "position" else layout
+        for i, name in enumerate(bound[:len(names)]):
             first.setdefault(name, names[i])
         cols = [F.coalesce(F.col(first[c]), F.lit("")).alias(c) if c in first else F.lit(None).cast("string").alias(c)
                 for c in declared]

@@ -206,3 +206,23 @@ def test_seller_components_match_brute_force(spark):
         groups.setdefault(find(s), set()).add(s)
     want = {s: (min(g), len(g)) for g in groups.values() for s in g}
     assert got == want
+
+
+def test_scan_binds_by_name_or_position(spark):
+    import os
+    import tempfile
+
+    from feedrail.sources.store import scan_csv
+
+    root = tempfile.mkdtemp(prefix="scan-test-")
+    rel = "version=2/format=csv/table=t/x=1/f.csv"
+    os.makedirs(os.path.join(root, os.path.dirname(rel)))
+    # A reordered header: b before a.
+    with open(os.path.join(root, rel), "w") as fh:
+        fh.write('b,a\r\n"2",1\r\n"",\\N\r\n')
+    files = spark.createDataFrame([(rel, ["b", "a"])], "rel_path string, columns array<string>")
+    by_name = [(r.line_no, r.a, r.b) for r in scan_csv(spark, root, files, ["a", "b"]).orderBy("line_no").collect()]
+    assert by_name == [(1, "1", "2"), (2, "\\N", "")]
+    by_pos = [(r.line_no, r.a, r.b) for r in
+              scan_csv(spark, root, files, ["a", "b"], bind="position").orderBy("line_no").collect()]
+    assert by_pos == [(1, "2", "1"), (2, "", "\\N")]
