@@ -4,10 +4,10 @@ Documents with the same shingle set form one class, and only the class's
 smallest id goes on. One hash of each shingle fills all signature bins; an
 empty bin borrows from a bin that a fixed random sequence names, the same
 sequence for every document. Bands of bins put classes into buckets. Each
-bucket links its members only to its best connected member, and every such
-candidate is confirmed on full sets. Members that this star did not join are
-compared further, unless the shingles that they share with nobody rule out
-every partner in the bucket. So no group is ever expanded into all its pairs.
+bucket compares its members only with its best connected member, the hub, on
+full sets. Two members that the hubs did not join can still be similar: then
+they share a rare shingle that the hub lacks, or one is shorter than the hub.
+Only such pairs are compared further, so no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrail.llm.words import SPACES, mix, words_of
@@ -87,21 +87,60 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets meet the threshold."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("common")
-    return (both.select("a", "b", "of_a", "of_b", common.alias("common"))
-            .where(LEAST[1] * F.col("common") >= LEAST[0] * union).select("a", "b"))
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with the sizes of their full shingle sets and of what they have in common."""
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+            .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
+                    F.size(F.array_intersect("of_a", "of_b")).alias("common")))
 
 
 def _may_link(common, a, b):
-    """Whether sets of sizes ``a`` and ``b`` could meet the threshold with this many common shingles."""
+    """Whether sets of sizes ``a`` and ``b`` with this many common shingles meet the threshold."""
     return (LEAST[0] + LEAST[1]) * common >= LEAST[0] * (a + b)
 
 
+def _left_apart(tested: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of members of one hub, in different components, that may still be similar.
+
+    What two members have in common is at most what the less similar one has
+    in common with the hub, and shingles that the hub lacks.
+    """
+    members = tested.join(labels.select(F.col("node").alias("b"), "component"), "b", "left").select(
+        F.col("a").alias("hub"), F.col("b").alias("id"), F.col("n_b").alias("n"), "n_a", "common",
+        F.coalesce("component", "b").alias("component"))
+    mixed = members.groupBy("hub").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    members = _stored(members.join(mixed, "hub", "left_semi"), "members")
+
+    # Without other shingles in common, the partner must be so much shorter that only its sizes are looked up.
+    most = F.floor(((LEAST[0] + LEAST[1]) * F.col("common") - LEAST[0] * F.col("n")) / LEAST[0]).cast("int")
+    least = F.ceil(F.col("n") * LEAST[0] / LEAST[1]).cast("int")
+    outside = members.where(~_may_link(F.col("common"), F.col("n"), F.col("n_a"))).where(most >= least)
+    wanted = outside.select("hub", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_asked"),
+                            F.explode(F.sequence(least, most)).alias("n"))
+    shorter = members.join(wanted, ["hub", "n"]).where("component <> of_a").where(
+        _may_link(F.col("common"), F.col("n"), F.col("n_asked")))
+
+    # Otherwise they share one of the rarest of these shingles: a quarter of a set can't be missing from both.
+    both = (members.join(sets.select("id", F.col("shingles").alias("own")), "id")
+            .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("of_hub")), "hub"))
+    extra = both.select("hub", "id", "n", "common", "component",
+                        F.explode(F.array_except("own", "of_hub")).alias("shingle"))
+    spread = extra.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = extra.join(spread, ["hub", "shingle"])
+    rarest = Window.partitionBy("hub", "id").orderBy("holders", "shingle")
+    total = Window.partitionBy("hub", "id")
+    private = F.col("n") - F.col("common") - F.count(F.lit(1)).over(total)
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * LEAST[0] / LEAST[1]) - F.col("common"))
+    prefix = _stored(held.withColumn("place", F.row_number().over(rarest) + private)
+                     .where(F.col("place") <= F.col("n") - F.col("common") - needed + 1)
+                     .select("hub", "shingle", "id", "component"), "rare-shingles")
+    other = prefix.select("hub", "shingle", F.col("id").alias("b"), F.col("component").alias("of_b"))
+    sharing = prefix.join(other, ["hub", "shingle"]).where("component < of_b").select(F.col("id").alias("a"), "b")
+    return (shorter.select("a", F.col("id").alias("b")).union(sharing)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose 5-word shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -119,41 +158,23 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     classes = signed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("class_id"))
     members = signed.select("id", "n", "set_key").join(classes, "set_key", "left")
     heads = signed.join(classes.select(F.col("class_id").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
-    entries = heads.dropDuplicates(["id"]).select("id", "n", F.explode("buckets").alias("bucket"))
+    entries = heads.dropDuplicates(["id"]).select("id", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = _stored(entries.join(sizes, "bucket"), "buckets")
 
     # The member that meets most others stands nearest to the middle of its group.
     popular = shared.groupBy("id").agg(F.sum("size").alias("met"))
     hubs = (shared.join(popular, "id").groupBy("bucket")
-            .agg(F.max(F.struct("met", (-F.col("id")).alias("least"), "n")).alias("hub"))
-            .select("bucket", (-F.col("hub.least")).alias("a"), F.col("hub.n").alias("n_a")))
-    star = (shared.join(hubs, "bucket").where(F.col("id") != F.col("a"))
-            .where(_may_link(F.least("n", "n_a"), F.col("n"), F.col("n_a")))
-            .select("a", F.col("id").alias("b")).distinct())
+            .agg(F.max(F.struct("met", (-F.col("id")).alias("least"))).alias("hub"))
+            .select("bucket", (-F.col("hub.least")).alias("a")))
+    star = shared.join(hubs, "bucket").where(F.col("id") != F.col("a")).select("a", F.col("id").alias("b")).distinct()
     sets = _stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
                    .mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
-    links = _stored(_confirmed(star, sets), "links")
+    similar = _may_link(F.col("common"), F.col("n_a"), F.col("n_b"))
+    tested = _stored(_compared(star, sets), "compared")
+    links = tested.where(similar).select("a", "b")
     labels = connected_components(links, "a", "b")
-
-    # What the stars left apart: a shingle found in no other set can't be common to a pair.
-    private = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-               .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("sets")).where("sets = 1")
-               .groupBy("id").agg(F.count(F.lit(1)).alias("private")))
-    known = shared.select("id").distinct().join(labels.withColumnRenamed("node", "id"), "id", "left").join(
-        private, "id", "left").select("id", F.coalesce("component", "id").alias("component"),
-                                      F.coalesce("private", F.lit(0)).alias("private"))
-    apart = shared.join(known, "id").withColumn("common", F.col("n") - F.col("private"))
-    smallest = apart.groupBy("bucket").agg(F.min("n").alias("least_n"))
-    able = apart.join(smallest, "bucket").where(
-        _may_link(F.col("common"), F.col("n"), F.greatest("least_n", F.ceil(F.col("n") * LEAST[0] / LEAST[1]))))
-    mixed = able.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    able = _stored(able.join(mixed, "bucket", "left_semi").select("bucket", "id", "n", "common", "component"), "apart")
-    other = able.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "common", "component")))
-    rest = (able.join(other, "bucket").where("component < other_component")
-            .where(_may_link(F.least("common", "other_common"), F.col("n"), F.col("other_n")))
-            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    more = _stored(_confirmed(rest, sets), "links")
+    more = _stored(_compared(_left_apart(tested, labels, sets), sets).where(similar).select("a", "b"), "links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more), "a", "b")
     return (members.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")
