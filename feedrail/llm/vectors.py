@@ -82,6 +82,9 @@ def _search(k: int):
             vector = np.asarray(vector, np.float64)
             near = index.candidates(vector, k + 1)
             near = near[ids[near] != q]
+            if len(near) > k:  # a fast product first; rounding can't drop one of the best
+                about = index.vectors[near] @ vector
+                near = near[about >= np.partition(about, -k)[-k] - 1e-9 * (1 + abs(about).max())]
             score = (index.vectors[near] * vector).sum(axis=1)  # alike for equal vectors
             best = np.lexsort((ids[near], -score))[:k]
             queries.append(np.full(len(best), q))
