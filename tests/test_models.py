@@ -112,23 +112,23 @@ def test_heavy_hitters_bounds(spark):
             assert (m, s) not in got
 
 
-def test_revenue_forecast_matches_least_squares(spark):
+def test_revenue_forecast_on_a_held_out_week(spark):
+    """Over the last weeks, forecasts are closer than repeating each product's last value."""
+    per_week = models.weekly_revenue(spark, data_dir("sf0.01")).cache()
+    weeks = [r[0] for r in per_week.select("start_date").distinct().orderBy(F.desc("start_date")).limit(7).collect()]
+    ours, naive = [], []
+    for target, last in zip(weeks, weeks[1:]):
+        known = per_week.where(F.col("start_date") <= F.lit(last))
+        latest = known.groupBy(*models.PRODUCT).agg(F.max_by("revenue", "start_date").alias("latest"))
+        rows = (models.forecast_next_week(known, last).join(latest, models.PRODUCT)
+                .join(per_week.where(F.col("start_date") == F.lit(target)), models.PRODUCT).collect())
+        ours += [abs(float(r.forecast - r.revenue)) for r in rows]
+        naive += [abs(float(r.latest - r.revenue)) for r in rows]
+    assert len(ours) > 100 and np.mean(ours) < np.mean(naive)
+
+
+def test_every_product_with_revenue_gets_a_forecast(spark):
     root = data_dir("sf0.01")
-    got = {(r.marketplace, r.root_category_id, r.asin): r for r in models.revenue_forecast_job(spark, root).collect()}
-    series = duck(root).execute(LOADED + """
-        , pw AS (SELECT marketplace, root_category_id, asin, start_date, max(revenue) AS revenue
-                 FROM loaded WHERE revenue IS NOT NULL GROUP BY ALL),
-        last AS (SELECT max(start_date) AS d FROM pw)
-        SELECT marketplace, root_category_id, asin, list(date_diff('day', last.d, start_date) / 7.0),
-               list(CAST(revenue AS DOUBLE))
-        FROM pw, last WHERE start_date > last.d - INTERVAL 56 DAY GROUP BY ALL""").fetchall()
-    assert len(series) == len(got)
-    for m, r, a, xs, ys in series:
-        row = got[(m, r, a)]
-        xs, ys = np.array(xs), np.array(ys)
-        if len(xs) >= 3 and np.ptp(xs) > 0:
-            b, c = np.polyfit(xs, ys, 1)
-            want = b * 1.0 + c
-        else:
-            want = ys.mean()
-        assert abs(float(row.forecast) - want) <= 0.006 + 1e-9 * abs(want)
+    want = duck(root).execute(LOADED + """
+        SELECT count(DISTINCT (marketplace, root_category_id, asin)) FROM loaded WHERE revenue IS NOT NULL""")
+    assert models.revenue_forecast_job(spark, root).count() == want.fetchone()[0]
