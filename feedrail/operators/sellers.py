@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrail.functions.lists import seller_tokens
-from feedrail.specs import SELLER_ID_WIDTH
 
 
 def explode_tokens(df: DataFrame, list_col: str, token_col: str = "token", pos_col: str | None = "pos") -> DataFrame:
@@ -23,13 +22,12 @@ def explode_tokens(df: DataFrame, list_col: str, token_col: str = "token", pos_c
     return out.withColumn(pos_col, F.coalesce(F.col(pos_col), F.lit(0)).cast("int"))
 
 
-def explode_distinct_sellers(df: DataFrame, list_col: str = "seller_id_mode", out_col: str = "seller_id",
-                             width: int = SELLER_ID_WIDTH) -> DataFrame:
+def explode_distinct_sellers(df: DataFrame, list_col: str = "seller_id_mode", out_col: str = "seller_id") -> DataFrame:
     """One row per distinct seller of the row's list; a NULL list gives ``''``.
 
     Repeats collapse inside the row (``array_distinct``) before the explode,
     so the result is unique per input row and seller without any shuffle.
     """
-    toks = F.array_distinct(F.transform(seller_tokens(list_col), lambda t: F.substring(t, 1, width)))
+    toks = F.array_distinct(seller_tokens(list_col))
     out = df.select("*", F.explode_outer(toks).alias(out_col))
     return out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit("")))

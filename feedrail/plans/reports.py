@@ -176,18 +176,15 @@ def heavy_hitter_sellers_job(spark: SparkSession, root: str, share: float = 0.01
         "marketplace", "seller_id", "rows_est")
 
 
-def approx_distinct_sellers_job(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Distinct active sellers per marketplace week from a HyperLogLog++ sketch.
+def approx_distinct_sellers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active sellers per marketplace week.
 
-    Weeks whose estimate is small are recounted exactly; they hold few rows
-    by definition, so the recount is cheap and small counts come out exact.
+    Counted in two steps: repeats of a seller collapse before the shuffle, and
+    what is left of a week is spread over all tasks by seller. So the count is
+    exact at the cost of an estimate, for small weeks too.
     """
-    f = _fact(spark, root).where(F.col("seller_id") != "").select(*WEEK, "seller_id")
-    est = f.groupBy(*WEEK).agg(F.approx_count_distinct("seller_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*WEEK)
-    exact = f.join(small, WEEK, "left_semi").groupBy(*WEEK).agg(F.count_distinct("seller_id").alias("_exact"))
-    out = est.join(exact, WEEK, "left")
-    return out.select(*WEEK, F.coalesce("_exact", "_est").cast("double").alias("sellers_est"))
+    sellers = _fact(spark, root).where(F.col("seller_id") != "").select(*WEEK, "seller_id").distinct()
+    return sellers.groupBy(*WEEK).agg(F.count(F.lit(1)).cast("double").alias("sellers_est"))
 
 
 # ---------------------------------------------------------------- allocation
@@ -202,7 +199,7 @@ def _allocation_rows(spark, root) -> DataFrame:
     """
     rows = loaded_sales(spark, root, columns=["revenue", "seller_id_mode"])
     n = token_count("seller_id_mode")
-    distinct = F.size(F.array_distinct(F.transform(seller_tokens("seller_id_mode"), lambda t: F.substring(t, 1, 100))))
+    distinct = F.size(F.array_distinct(seller_tokens("seller_id_mode")))
     allocated = (equal_share("revenue", n) * distinct).cast("decimal(30,2)")
     return rows.select(
         "*", allocated.alias("allocated"),
@@ -218,7 +215,7 @@ def allocation_loss_report_job(spark: SparkSession, root: str) -> DataFrame:
         _dec30("revenue").alias("revenue_in"), _dec30("allocated").alias("revenue_allocated"),
         F.count_if("_null_list").alias("null_lists"), F.count_if(F.coalesce("_trailing", F.lit(False))).alias("trailing"),
         F.count_if(F.coalesce("_repeated", F.lit(False))).alias("repeated"))
-    lost = (F.col("revenue_in") - F.coalesce("revenue_allocated", F.lit(0))).cast("decimal(30,2)")
+    lost = (F.col("revenue_in") - F.col("revenue_allocated")).cast("decimal(30,2)")
     return out.select(*WEEK, "revenue_in", "revenue_allocated", lost.alias("lost"), "null_lists", "trailing",
                       "repeated")
 

@@ -151,7 +151,7 @@ ra AS (
 ALLOCATION_LOSS_REPORT_SQL = L + ", " + ALLOCATION_CTE + f"""
 SELECT {W}, CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue_in, CAST(sum(allocated) AS DECIMAL(30,2))
     AS revenue_allocated,
-  CAST(sum(revenue) - coalesce(sum(allocated), 0) AS DECIMAL(30,2)) AS lost,
+  CAST(sum(revenue) - sum(allocated) AS DECIMAL(30,2)) AS lost,
   count(*) FILTER (WHERE null_list) AS null_lists, count(*) FILTER (WHERE trail) AS "trailing",
   count(*) FILTER (WHERE repeated) AS repeated
 FROM ra GROUP BY ALL

@@ -50,7 +50,7 @@ FACT_BODY = (
 base AS (
   SELECT *, CAST(length(seller_id_mode) - length(replace(seller_id_mode, '|', '')) + 1 AS INTEGER) AS seller_num,
     CASE WHEN seller_id_mode IS NULL THEN [''] ELSE
-      list_distinct(list_transform(string_split(regexp_replace(seller_id_mode, '\|$', ''), '|'), lambda x: left(x, 100)))
+      list_distinct(string_split(regexp_replace(seller_id_mode, '\|$', ''), '|'))
     END AS sellers
   FROM loaded
 )
@@ -103,7 +103,7 @@ def product_dimension_sql(where: str = "TRUE") -> str:
 base AS (
   SELECT *, CAST(length(seller_id_mode) - length(replace(seller_id_mode, '|', '')) + 1 AS INTEGER) AS seller_num,
     CASE WHEN seller_id_mode IS NULL THEN [''] ELSE
-      list_distinct(list_transform(string_split(regexp_replace(seller_id_mode, '\|$', ''), '|'), lambda x: left(x, 100)))
+      list_distinct(string_split(regexp_replace(seller_id_mode, '\|$', ''), '|'))
     END AS sellers
   FROM best
 )

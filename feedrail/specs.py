@@ -178,8 +178,6 @@ DIM_COLUMNS = [
     "first_date_available", "seller_num", "seller_types", "data_type",
 ]
 
-# Text widths of derived tables.
-SELLER_ID_WIDTH = 100
 
 
 def width_of(spec: FeedSpec, name: str) -> int | None:
