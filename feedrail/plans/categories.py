@@ -23,7 +23,6 @@ from feedrail.session import ensure_checkpoint_dir
 from feedrail.sources.tables import Tables
 
 SNAP = ["source", "marketplace", "start_date"]
-MAX_ROUNDS = 10_000
 
 _CATEGORY_COLS = [
     "file_id", "line_no", "marketplace", "end_date", "start_date", "category_id", "active", "category_name",
@@ -57,7 +56,7 @@ def chains(spark: SparkSession, node: DataFrame) -> DataFrame:
                         F.lit(True).alias("_in"))
     frontier = node.select(*SNAP, "category_id", F.array(F.col("category_id")).alias("chain"))
     finished = []
-    for _ in range(MAX_ROUNDS):
+    while True:  # every chain ends: its ids are distinct
         step = frontier.withColumn("_last", F.element_at("chain", -1)).join(links, SNAP + ["_last"], "left")
         end = (F.when(F.col("_in").isNull(), F.lit("unknown"))
                .when(F.col("_p").isNull(), F.lit("root"))

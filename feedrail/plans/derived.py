@@ -37,6 +37,7 @@ from feedrail.functions.money import equal_share
 from feedrail.operators.firsts import best_per_key
 from feedrail.operators.sellers import explode_distinct_sellers, explode_tokens
 from feedrail.specs import DIM_COLUMNS, FACT_COLUMNS, MEASURES, SALES_KEY
+from feedrail.sources.tables import read_stored
 
 PRODUCT_KEY = ("marketplace", "root_category_id", "asin")
 
@@ -129,12 +130,8 @@ def product_preview(loaded: DataFrame) -> DataFrame:
 
 
 def _stored_or_empty(spark, path: str | None, schema) -> DataFrame:
-    if path:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            pass
-    return spark.createDataFrame([], schema)
+    stored = read_stored(spark, path) if path else None
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def refresh_stored(raw: DataFrame, current_path: str | None, out_path: str, table: str = "fact") -> DataFrame:

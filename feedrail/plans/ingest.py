@@ -35,6 +35,7 @@ from feedrail.plans.weekly import run_timestamp
 from feedrail.sources.manifest import LEDGER_KEY, pair_value, with_path_columns
 from feedrail.sources.store import list_files, read_headers, scan_csv
 from feedrail.specs import FeedSpec
+from feedrail.sources.tables import read_stored
 
 LEDGER_SCHEMA = ("table_name string, marketplace string, root_category_id bigint, year int, week string, "
                  "file_name string, created_datetime timestamp_ntz, modified_datetime timestamp_ntz")
@@ -116,10 +117,8 @@ class FeedLoad:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: str, ledger_path: str,

@@ -67,7 +67,7 @@ def list_files(spark: SparkSession, store_root: str, feed: str) -> DataFrame:
 
     ``rel_path`` is relative to the store root; ``ord`` is the 1-based rank of
     ``rel_path`` in binary order. Zero-byte and header-only files are listed;
-    a missing root gives no rows. Only the feed root's immediate entries are
+    a missing root gives no rows, any other failure is raised. Only the feed root's immediate entries are
     listed on the driver; each sub-directory is walked by an executor task,
     so the full listing never passes through the driver.
     """
@@ -78,7 +78,7 @@ def list_files(spark: SparkSession, store_root: str, feed: str) -> DataFrame:
     base = _filesystem(store_root)[1].rstrip("/") + "/"
     try:
         top = fs.get_file_info(pafs.FileSelector(root_path, recursive=False))
-    except (FileNotFoundError, OSError):
+    except FileNotFoundError:
         top = []
     dirs = [join_path(store_root, i.path[len(base):]) for i in top if i.type == pafs.FileType.Directory]
     here = [(feed, i.path[len(base):]) for i in top
@@ -118,7 +118,9 @@ def _read_first_line(path: str) -> tuple[list[str] | None, str | None]:
 
             fs, p = pafs.FileSystem.from_uri(path)
             with fs.open_input_stream(p) as fh:
-                head = fh.read(1 << 16)
+                head = b""
+                while b"\n" not in head and (more := fh.read(1 << 16)):
+                    head += more
         else:
             with open(_local_path(path), "rb") as fh:
                 head = fh.readline()

@@ -8,7 +8,24 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was stored there yet.
+
+    Any other failure (no permission, a lost connection, a damaged file) is
+    raised: taking it for an empty table would store rows twice or lose them.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from feedrail.functions.conform import conform
 from feedrail.operators import files as fops
 from feedrail.operators import tables as tops
 from feedrail.operators.audit import exact_duplicates, key_audit
+from feedrail.operators.sellers import explode_distinct_sellers
 from feedrail.plans.models import seller_components
 from feedrail.sources.manifest import partition_pairs
 
@@ -226,3 +227,27 @@ def test_scan_binds_by_name_or_position(spark):
     by_pos = [(r.line_no, r.a, r.b) for r in
               scan_csv(spark, root, files, ["a", "b"], bind="position").orderBy("line_no").collect()]
     assert by_pos == [(1, "2", "1"), (2, "", "\\N")]
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    from feedrail.sources.tables import read_stored
+
+    assert read_stored(spark, str(tmp_path / "none"), "a long") is None
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part-0.parquet").write_bytes(b"deliberately not a Parquet file")
+    with pytest.raises(Exception, match="part-0"):
+        read_stored(spark, str(tmp_path / "damaged"))
+
+
+def test_long_seller_ids_stay_apart(spark):
+    ids = ["x" * 120 + end for end in "ab"]
+    rows = spark.createDataFrame([("|".join(ids),)], "seller_id_mode string")
+    assert sorted(r.seller_id for r in explode_distinct_sellers(rows).collect()) == ids
+
+
+def test_components_of_a_long_chain(spark):
+    from feedrail.operators.graph import connected_components
+
+    edges = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (7, 7), (900, 900)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
+    assert dict(map(tuple, found)) == {i: 0 for i in range(201)} | {500: 500, 501: 500}
