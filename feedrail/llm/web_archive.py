@@ -215,9 +215,12 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
         if source:
             source.close()
 
-    # Stretches of a file go to different tasks, so a file's size sets no limit.
+    # Stretches of a file go to different tasks, so a file's size sets no limit. With a stated number of
+    # tasks Spark doesn't merge them for the few bytes of index that each one gets.
     stretch = F.floor(F.col("offset") / (16 << 20))
-    return (index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.select("file", "offset", "length").repartition(tasks, "file", stretch)
+            .sortWithinPartitions("file", "offset")
             .mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                              "refers_to long"))
 
