@@ -34,7 +34,7 @@ from feedrail.operators.loaded import cut_to_widths, key_is_complete
 from feedrail.plans.weekly import run_timestamp
 from feedrail.sources.manifest import LEDGER_KEY, pair_value, with_path_columns
 from feedrail.sources.store import list_files, read_headers, scan_csv
-from feedrail.specs import FeedSpec
+from feedrail.specs import FEEDS, FeedSpec
 from feedrail.sources.tables import read_stored
 
 LEDGER_SCHEMA = ("table_name string, marketplace string, root_category_id bigint, year int, week string, "
@@ -121,10 +121,28 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
+def append_new(winners: DataFrame, spec: FeedSpec, raw_path: str, ts: dt.datetime, with_source: bool = False) -> None:
+    """Append to the raw table the rows (one per key) whose key it lacks, with the run's audit time."""
+    stamp = F.lit(ts).cast("timestamp_ntz")
+    raw = _read_or_empty(winners.sparkSession, raw_path, raw_schema(spec))
+    new = winners.join(raw.select(*spec.key), list(spec.key), "left_anti")
+    new.select(*[c.name for c in spec.columns], *(("rel_path", "line_no") if with_source else ())).withColumns(
+        {"created_datetime": stamp, "modified_datetime": stamp}).write.mode("append").parquet(raw_path)
+
+
+def record_files(files: DataFrame, ledger_path: str, ts: dt.datetime) -> None:
+    """Append a ledger row for each loaded file that the ledger lacks."""
+    ledger = _read_or_empty(files.sparkSession, ledger_path, LEDGER_SCHEMA)
+    rows = fops.ledger_rows_for(files.select("feed", "table_name", "rel_path", "file_name", "pairs"), ts)
+    rows = rows.dropDuplicates(list(LEDGER_KEY)).join(ledger.select(*LEDGER_KEY), list(LEDGER_KEY), "left_anti")
+    rows.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("append").parquet(ledger_path)
+
+
 def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: str, ledger_path: str,
               ts: dt.datetime | None = None, write_ledger: bool = True, only: DataFrame | None = None,
               mode: str = "lenient", files: DataFrame | None = None,
-              quarantine_path: str | None = None, bind: str = "name") -> FeedLoad:
+              quarantine_path: str | None = None, bind: str = "name", match: str = "basename",
+              with_source: bool = False) -> FeedLoad:
     """Load one feed's pending files into the raw table at ``raw_path``.
 
     ``only`` restricts the run to some pending files (by ``rel_path``).
@@ -134,13 +152,15 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
     NULL after conversion never reach the raw table; with ``quarantine_path``
     they are appended there (path, line, key columns, run time) before the
     data append. ``bind="position"`` binds CSV fields by position instead of
-    by header name.
+    by header name. ``match="identity"`` takes a file for loaded only when its
+    partition values are in the ledger too, not just its base name.
+    ``with_source`` also stores each row's ``rel_path`` and ``line_no``.
     """
     ts = run_timestamp(ts)
     stamp = F.lit(ts).cast("timestamp_ntz")
     ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     found = (files if files is not None else list_files(spark, store_root, spec.feed)).cache()
-    pend = fops.pending(found, ledger).select("feed", "rel_path", "file_name")
+    pend = fops.pending(found, ledger, match).select("feed", "rel_path", "file_name")
     if only is not None:
         pend = pend.join(only.select("rel_path"), "rel_path", "left_semi")
     checks = header_checks(pend, store_root).cache()
@@ -158,21 +178,21 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
         rejects.withColumn("rejected_at", stamp).write.mode("append").parquet(quarantine_path)
     complete = cut_to_widths(lines.where(key_is_complete(spec)), spec)
     winners = first_per_key(complete, list(spec.key), [F.col("rel_path"), F.col("line_no")])
-    new = winners.join(raw.select(*spec.key), list(spec.key), "left_anti")
-    new = new.select(*[c.name for c in spec.columns]).withColumns(
-        {"created_datetime": stamp, "modified_datetime": stamp})
-    new.write.mode("append").parquet(raw_path)
-
-    loaded_files = checks.select("feed", "table_name", "rel_path", "file_name", "pairs")
+    append_new(winners, spec, raw_path, ts, with_source)
     if write_ledger:
-        rows = fops.ledger_rows_for(loaded_files, ts)
-        rows = rows.dropDuplicates(list(LEDGER_KEY)).join(ledger.select(*LEDGER_KEY), list(LEDGER_KEY), "left_anti")
-        rows.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("append").parquet(ledger_path)
+        record_files(checks, ledger_path, ts)
     appended = spark.read.parquet(raw_path).where(F.col("created_datetime") == stamp)
     lines.unpersist()
     return FeedLoad(spec.feed, checks, True, appended, rejects, n_found, n_pending, n_pending, rows_read)
 
 
+def load_all_feeds(spark: SparkSession, store_root: str, raw_paths: dict[str, str], ledger_path: str,
+                   ts: dt.datetime | None = None, match: str = "basename") -> list[FeedLoad]:
+    """Load every feed's pending files; a bad file blocks its own feed only. ``raw_paths`` is keyed by feed."""
+    ts = run_timestamp(ts)
+    return [load_feed(spark, store_root, spec, raw_paths[spec.feed], ledger_path, ts, match=match) for spec in FEEDS]
+
+
 def ledger_from_table(spark: SparkSession, ledger: DataFrame, ledger_path: str) -> str:
     """Store an existing ledger table as the load ledger at ``ledger_path``."""
     ledger.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.parquet(ledger_path)
