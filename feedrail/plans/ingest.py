@@ -175,7 +175,9 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
     rows_read = lines.count()
     rejects = lines.where(~key_is_complete(spec)).select("rel_path", "line_no", *spec.key)
     if quarantine_path:
-        rejects.withColumn("rejected_at", stamp).write.mode("append").parquet(quarantine_path)
+        kept = _read_or_empty(spark, quarantine_path, "rel_path string, line_no int")
+        # A stopped load that is run again meets the same lines.
+        rejects.join(kept, ["rel_path", "line_no"], "left_anti").withColumn("rejected_at", stamp).write.mode("append").parquet(quarantine_path)
     complete = cut_to_widths(lines.where(key_is_complete(spec)), spec)
     winners = first_per_key(complete, list(spec.key), [F.col("rel_path"), F.col("line_no")])
     append_new(winners, spec, raw_path, ts, with_source)

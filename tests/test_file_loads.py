@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from feedrail.plans import refresh
+from feedrail.plans import ingest, refresh
 from feedrail.specs import FEEDS, WEEKLY_SALES
 from feedrail.streaming import arrivals
 
@@ -58,3 +58,12 @@ def test_refresh_keeps_former_sellers_and_creation_times(spark, tmp_path):
     deliver(store, "second.csv", 1_700_100_000, week="02", seller_id_mode="S2")
     counts, sellers = run(2)
     assert counts["tb_data_week"] == 2 and sellers == {"S1": 1, "S2": 2}
+
+
+def test_repeated_load_quarantines_a_line_once(spark, tmp_path):
+    store, raw, ledger, quarantine = (str(tmp_path / n) for n in ("store", "raw", "ledger", "quarantine"))
+    deliver(tmp_path / "store", "a.csv", 1_700_000_000, start_date="no date")
+    for _ in range(2):
+        ingest.load_feed(spark, store, WEEKLY_SALES, raw, ledger, write_ledger=False, quarantine_path=quarantine)
+    assert spark.read.parquet(quarantine).count() == 1
+    assert spark.read.parquet(raw).count() == 0
