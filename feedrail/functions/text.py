@@ -1,8 +1,8 @@
 """Text normalisation helpers.
 
 Unicode NFKC folding has no built-in Spark expression, so it runs as an
-Arrow-batched pandas UDF. Callers apply it to *distinct* values and join the
-result back, so Python sees each spelling once, not once per row.
+Arrow-batched pandas UDF. Callers aggregate by the raw text first where they
+can, so Python sees few repeats.
 """
 
 from __future__ import annotations
@@ -32,11 +32,3 @@ def normalised_key(c: Column | str) -> Column:
     """Vectorised ``normalise_text`` as a column expression."""
     udf = F.pandas_udf(_normalise_batch, "string")
     return udf(F.col(c) if isinstance(c, str) else c)
-
-
-def normalised_lookup(df, col: str, out: str):
-    """Distinct values of ``col`` with their normalised form in ``out``.
-
-    Small compared to the rows: one row per distinct spelling.
-    """
-    return df.select(col).where(F.col(col).isNotNull()).distinct().withColumn(out, normalised_key(col))

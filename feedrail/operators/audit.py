@@ -33,18 +33,21 @@ def value_columns(df: DataFrame, ignore: Sequence[str]) -> list[str]:
 
 
 def key_conflicts(df: DataFrame, key: Sequence[str], ignore: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
-    """Keys delivered with two or more distinct value sets (exact copies are one)."""
+    """Keys delivered with two or more distinct value sets (exact copies are one).
+
+    Repeated keys are found on the key columns alone; only their rows are read
+    in full and compared.
+    """
     complete = F.lit(True)
     for k in key:
         complete = complete & F.col(k).isNotNull()
     rows = df.where(complete)
     vals = [c for c in value_columns(rows, ignore) if c not in key]
-    versions = rows.groupBy(*key, *vals).agg(F.count("*").alias("_n"))
-    per_key = versions.groupBy(*key).agg(F.count("*").alias("versions"), F.sum("_n").alias("deliveries"))
-    per_key = per_key.where(F.col("versions") >= 2)
-    files = rows.select(*key, "file_id").distinct().join(per_key.select(*key), list(key), "left_semi")
-    files = files.groupBy(*key).agg(F.count("*").alias("files"))
-    return per_key.join(files, list(key)).select(*key, "versions", F.col("deliveries").cast("bigint"), "files")
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1").select(*key)
+    found = rows.join(repeated, list(key), "left_semi").groupBy(*key).agg(
+        F.count_distinct(F.struct(*vals)).alias("versions"), F.count("*").alias("deliveries"),
+        F.count_distinct(F.struct("file_id")).alias("files"))
+    return found.where("versions > 1")
 
 
 def exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("file_id", "line_no")) -> DataFrame:

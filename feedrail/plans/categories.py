@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrail.operators.firsts import first_per_key
+from feedrail.operators.loaded import cut_to_widths
 from feedrail.plans import derived
 from feedrail.plans.weekly import loaded_sales
 from feedrail.session import ensure_checkpoint_dir
 from feedrail.sources.tables import Tables
+from feedrail.specs import WEEKLY_SALES
 
 SNAP = ["source", "marketplace", "start_date"]
 
@@ -218,3 +220,40 @@ def category_name_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     out = d.join(leaf_names, ["marketplace", "leaf_id"], "left").join(root_names, ["marketplace", "root_category_id"],
                                                                       "left")
     return out.select("marketplace", "root_category_id", "asin", "seller_id", "leaf_id", "leaf_name", "root_name")
+
+
+def current_tree_revenue(sales: DataFrame, breadcrumbs: DataFrame, tree: DataFrame) -> DataFrame:
+    """Weekly revenue of every category of today's tree, its descendants' revenue included.
+
+    ``tree`` has the rows of each marketplace's newest tree and ``breadcrumbs``
+    the distinct breadcrumbs of ``sales``. A sale belongs to the last category
+    of its breadcrumb that the tree holds; without one it counts for category -1.
+    """
+    path = "breadcrumb_path_category_ids"
+    node = nodes(tree)
+    # A chain that ends at an unknown parent holds that parent's id as its last.
+    known = F.when(F.col("end") == "unknown", F.slice("chain", 1, F.size("chain") - 1)).otherwise(F.col("chain"))
+    above = chains(tree.sparkSession, node).select("marketplace", "category_id", known.alias("chain"))
+    places = breadcrumbs.select("marketplace", path, F.posexplode(F.split(path, r"\|", -1)).alias("at", "id"))
+    places = places.withColumn("category_id", F.col("id").try_cast("bigint")).join(
+        above, ["marketplace", "category_id"]).groupBy("marketplace", path).agg(F.max_by("chain", "at").alias("chain"))
+    placed = sales.join(places, ["marketplace", path], "left").select(
+        "marketplace", "year", "week", "root_category_id", "asin", "revenue",
+        F.explode(F.coalesce("chain", F.array(F.lit(-1).cast("bigint")))).alias("category_id"))
+    totals = placed.groupBy("marketplace", "year", "week", "category_id").agg(
+        F.sum("revenue").cast("decimal(30,2)").alias("revenue"),
+        F.count_distinct("root_category_id", "asin").alias("products"))
+    names = node.select("marketplace", "category_id",
+                        F.regexp_replace("category_name", r"^\s+|\s+$", "").alias("category_name"))
+    return totals.join(names, ["marketplace", "category_id"], "left").select(
+        "marketplace", "year", "week", "category_id", "category_name", "revenue", "products")
+
+
+def current_tree_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    path = "breadcrumb_path_category_ids"
+    t = Tables(spark, root)
+    newest = t.latest_categories.groupBy("marketplace").agg(F.max("start_date").alias("start_date"))
+    tree = t.latest_categories.select(F.lit("latest_categories").alias("source"), *_CATEGORY_COLS).join(
+        newest, ["marketplace", "start_date"], "left_semi")
+    breadcrumbs = cut_to_widths(t.weekly_estimates.select("marketplace", path), WEEKLY_SALES).distinct()
+    return current_tree_revenue(loaded_sales(spark, root, columns=[path, "revenue"]), breadcrumbs, tree)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the category-tree jobs in ``categories.py``."""
 
-from feedrail.plans.weekly_sql import PRODUCT_DIMENSION_SQL
+from feedrail.plans.weekly_sql import LOADED_SALES_CTE, PRODUCT_DIMENSION_SQL
 
 _COLS = ("file_id, line_no, marketplace, start_date, category_id, preceding_category_id, path_by_id, "
          "category_name, active")
@@ -199,3 +199,33 @@ codes AS (
 )
 SELECT * FROM codes WHERE len(problems) > 0
 """
+
+CURRENT_TREE_REVENUE_SQL = "WITH RECURSIVE " + LOADED_SALES_CTE + """,
+tree AS (
+  SELECT marketplace, category_id, preceding_category_id AS parent, trim(category_name, ' \t\n\r') AS category_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY marketplace, category_id ORDER BY line_no, file_id) AS rn
+    FROM latest_categories t
+    WHERE start_date = (SELECT max(start_date) FROM latest_categories m WHERE m.marketplace = t.marketplace))
+  WHERE rn = 1),
+up AS (
+  SELECT marketplace, category_id, category_id AS above, [category_id] AS seen FROM tree
+  UNION ALL
+  SELECT u.marketplace, u.category_id, p.category_id, list_append(u.seen, p.category_id)
+  FROM up u JOIN tree c ON c.marketplace = u.marketplace AND c.category_id = u.above
+    JOIN tree p ON p.marketplace = u.marketplace AND p.category_id = c.parent
+  WHERE NOT list_contains(u.seen, p.category_id)),
+crumbs AS (
+  SELECT marketplace, b, unnest(string_split(b, '|')) AS id, generate_subscripts(string_split(b, '|'), 1) AS pos
+  FROM (SELECT DISTINCT marketplace, breadcrumb_path_category_ids AS b FROM loaded)),
+places AS (
+  SELECT c.marketplace, b, arg_max(t.category_id, pos) AS place
+  FROM crumbs c JOIN tree t ON t.marketplace = c.marketplace AND t.category_id = TRY_CAST(c.id AS BIGINT) GROUP BY ALL),
+placed AS (
+  SELECT l.*, COALESCE(u.above, -1) AS category_id
+  FROM loaded l LEFT JOIN places p ON p.marketplace = l.marketplace AND p.b = l.breadcrumb_path_category_ids
+    LEFT JOIN up u ON u.marketplace = p.marketplace AND u.category_id = p.place)
+SELECT p.marketplace, year, week, p.category_id, category_name, CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue,
+  count(DISTINCT (root_category_id, asin)) AS products
+FROM placed p LEFT JOIN tree t ON t.marketplace = p.marketplace AND t.category_id = p.category_id
+GROUP BY ALL
+"""

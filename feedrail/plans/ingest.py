@@ -195,6 +195,22 @@ def load_all_feeds(spark: SparkSession, store_root: str, raw_paths: dict[str, st
     return [load_feed(spark, store_root, spec, raw_paths[spec.feed], ledger_path, ts, match=match) for spec in FEEDS]
 
 
+def recover_skipped_files(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: str, ledger_path: str,
+                          ts: dt.datetime | None = None, quarantine_path: str | None = None) -> FeedLoad:
+    """Load the files that never loaded because the ledger has their base name from another directory.
+
+    They pass the same checks as any load and are then recorded under their own
+    partition values, so a second run finds nothing to recover. Appended rows
+    keep their ``rel_path`` and ``line_no``.
+    """
+    found = list_files(spark, store_root, spec.feed)
+    ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+    skipped = fops.pending(found, ledger, "identity").select("rel_path").join(
+        fops.pending(found, ledger).select("rel_path"), "rel_path", "left_anti")
+    return load_feed(spark, store_root, spec, raw_path, ledger_path, ts, only=skipped, files=found,
+                     quarantine_path=quarantine_path, match="identity", with_source=True)
+
+
 def ledger_from_table(spark: SparkSession, ledger: DataFrame, ledger_path: str) -> str:
     """Store an existing ledger table as the load ledger at ``ledger_path``."""
     ledger.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.parquet(ledger_path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedrail.functions.lists import breadcrumb_level_ids, has_repeated_token, seller_tokens, token_count
 from feedrail.functions.money import equal_share
-from feedrail.functions.text import normalised_lookup
+from feedrail.functions.text import normalised_key
 from feedrail.operators.firsts import best_per_key
 from feedrail.operators.loaded import loaded_rows
 from feedrail.plans import derived
@@ -142,25 +142,39 @@ def top_sellers_weekly_job(spark: SparkSession, root: str, k: int = 10) -> DataF
 def seller_churn_job(spark: SparkSession, root: str) -> DataFrame:
     """Sellers joining, leaving and staying per product week, against 7 days earlier.
 
-    Each (product, week, seller) is tagged as present now and/or a week
-    before by a union and an aggregation, so no seller pairs are formed.
+    A product week holds its sellers as one array, so the fact is never
+    exploded; a window that reaches exactly 7 days back finds the other array.
     """
-    fact = _fact(spark, root).select(*PRODUCT, "start_date", "seller_id")
-    weeks = fact.select(*PRODUCT, "start_date").distinct()
-    had_prev = weeks.join(weeks.select(*PRODUCT, F.date_add("start_date", 7).alias("start_date")),
-                          PRODUCT + ["start_date"], "left_semi")
-    s = fact.where(F.col("seller_id") != "").distinct()
-    tagged = s.select(*PRODUCT, "start_date", "seller_id", F.lit(1).alias("now"), F.lit(0).alias("before")).unionByName(
-        s.select(*PRODUCT, F.date_add("start_date", 7).alias("start_date"), "seller_id",
-                 F.lit(0).alias("now"), F.lit(1).alias("before")))
-    per = tagged.groupBy(*PRODUCT, "start_date", "seller_id").agg(F.max("now").alias("n"), F.max("before").alias("b"))
-    counts = per.groupBy(*PRODUCT, "start_date").agg(
-        F.count_if((F.col("n") == 1) & (F.col("b") == 0)).alias("joined"),
-        F.count_if((F.col("n") == 0) & (F.col("b") == 1)).alias("departed"),
-        F.count_if((F.col("n") == 1) & (F.col("b") == 1)).alias("kept"))
-    out = had_prev.join(counts, PRODUCT + ["start_date"], "left")
-    return out.select(*PRODUCT, "start_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                                for c in ("joined", "departed", "kept")])
+    rows = loaded_sales(spark, root, columns=["seller_id_mode"])
+    sellers = F.filter(F.coalesce(seller_tokens("seller_id_mode"), F.array().cast("array<string>")), lambda x: x != "")
+    weeks = rows.groupBy(*PRODUCT, "start_date").agg(
+        F.array_distinct(F.flatten(F.collect_set(sellers))).alias("now"))
+    week_before = Window.partitionBy(*PRODUCT).orderBy(F.unix_date("start_date")).rangeBetween(-7, -7)
+    both = weeks.withColumn("before", F.first("now").over(week_before)).where(F.col("before").isNotNull())
+    return both.select(
+        *PRODUCT, "start_date", F.size(F.array_except("now", "before")).cast("bigint").alias("joined"),
+        F.size(F.array_except("before", "now")).cast("bigint").alias("departed"),
+        F.size(F.array_intersect("now", "before")).cast("bigint").alias("kept"))
+
+
+def seller_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new sellers stay active in a marketplace, and what they earn.
+
+    A seller belongs to the month of its first row in the marketplace. One row
+    for each later month (or the same one) in which any seller of the cohort sells.
+    """
+    fact = _fact(spark, root).where(F.col("seller_id") != "")
+    months = fact.groupBy("marketplace", "seller_id", F.trunc("start_date", "month").alias("month")).agg(
+        F.sum("revenue").alias("revenue"))
+    cohort = F.min("month").over(Window.partitionBy("marketplace", "seller_id"))
+    active = months.withColumn("cohort", cohort).groupBy("marketplace", "cohort", "month").agg(
+        F.count("*").alias("active"), _dec30("revenue").alias("revenue"))
+    # Every seller of a cohort is active in the cohort's own month.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active"))).over(
+        Window.partitionBy("marketplace", "cohort"))
+    return active.withColumn("cohort_size", size).select(
+        "marketplace", "cohort", "month", "cohort_size", "active",
+        (F.col("active") / F.col("cohort_size")).alias("retention"), "revenue")
 
 
 def heavy_hitter_sellers_job(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
@@ -215,7 +229,8 @@ def allocation_loss_report_job(spark: SparkSession, root: str) -> DataFrame:
         _dec30("revenue").alias("revenue_in"), _dec30("allocated").alias("revenue_allocated"),
         F.count_if("_null_list").alias("null_lists"), F.count_if(F.coalesce("_trailing", F.lit(False))).alias("trailing"),
         F.count_if(F.coalesce("_repeated", F.lit(False))).alias("repeated"))
-    lost = (F.col("revenue_in") - F.col("revenue_allocated")).cast("decimal(30,2)")
+    # Without any seller list, nothing of the week is allocated: all of it is lost.
+    lost = (F.col("revenue_in") - F.coalesce("revenue_allocated", F.lit(0))).cast("decimal(30,2)")
     return out.select(*WEEK, "revenue_in", "revenue_allocated", lost.alias("lost"), "null_lists", "trailing",
                       "repeated")
 
@@ -242,16 +257,16 @@ def category_revenue_rollup_job(spark: SparkSession, root: str) -> DataFrame:
         _dec30("revenue").alias("revenue"), F.count_distinct("asin").alias("products"))
 
 
-def with_brand_key(rows: DataFrame) -> DataFrame:
-    """Attach ``brand_key``; the normaliser runs once per distinct spelling."""
-    lookup = normalised_lookup(rows, "brand", "brand_key")
-    return rows.join(lookup, "brand", "left")
-
-
 def brand_share_weekly(rows: DataFrame) -> DataFrame:
+    """Revenue and share of each brand per root category and week.
+
+    Rows are summed by raw spelling before spellings are normalised, so a
+    popular brand shuffles as one partial sum per task.
+    """
     grp = ["marketplace", "root_category_id", "year", "week"]
-    r = with_brand_key(rows.select(*grp, "brand", "revenue"))
-    agg = r.groupBy(*grp, "brand_key").agg(_dec30("revenue").alias("revenue"))
+    spellings = rows.groupBy(*grp, "brand").agg(_dec30("revenue").alias("revenue"))
+    agg = spellings.withColumn("brand_key", normalised_key("brand")).groupBy(*grp, "brand_key").agg(
+        _dec30("revenue").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy(*grp))
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return agg.select(*grp, "brand_key", "revenue", share.alias("share"))
@@ -261,9 +276,10 @@ def brand_share_weekly_job(spark: SparkSession, root: str) -> DataFrame:
     return brand_share_weekly(loaded_sales(spark, root, columns=["brand", "revenue"]))
 
 
-def brand_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+def brand_concentration(rows: DataFrame) -> DataFrame:
+    """Herfindahl index of brands per root category and week, with the leading brand."""
     grp = ["marketplace", "root_category_id", "year", "week"]
-    s = brand_share_weekly(loaded_sales(spark, root, columns=["brand", "revenue"])).where(F.col("share").isNotNull())
+    s = brand_share_weekly(rows).where(F.col("share").isNotNull())
     top = F.min(F.struct((-F.col("share")).alias("ns"), F.col("brand_key").isNull().alias("kn"),
                          F.col("brand_key").alias("k")))
     out = s.groupBy(*grp).agg(F.sum(F.col("share") * F.col("share")).alias("hhi"), F.count("*").alias("brands"),
@@ -271,19 +287,27 @@ def brand_concentration_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*grp, "hhi", "brands", F.col("_t.k").alias("top_brand"))
 
 
+def brand_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+    return brand_concentration(loaded_sales(spark, root, columns=["brand", "revenue"]))
+
+
+def brand_variants(rows: DataFrame) -> DataFrame:
+    """Brands written in two or more ways, from rows with ``brand`` and ``asin``; a NULL brand is no brand."""
+    pairs = rows.where(F.col("brand").isNotNull()).groupBy("brand", "asin").agg(F.count("*").alias("n"))
+    pairs = pairs.withColumn("brand_key", normalised_key("brand"))
+    # One pass counts both what is distinct by spelling and what is distinct by product.
+    counted = pairs.groupingSets([["brand_key", "brand"], ["brand_key", "asin"]], "brand_key", "brand", "asin").agg(
+        F.sum("n").alias("n"), F.grouping("brand").alias("by_product"))
+    spelling = F.col("by_product") == 0
+    out = counted.groupBy("brand_key").agg(
+        F.count_if(spelling).alias("spellings"), F.count_if(~spelling).alias("products"),
+        F.min(F.when(spelling, F.struct((-F.col("n")).alias("n"), "brand"))).alias("top"))
+    return out.where("spellings >= 2").select("brand_key", "spellings", "products",
+                                              F.col("top.brand").alias("top_spelling"))
+
+
 def brand_variants_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = Tables(spark, root).weekly_estimates.where(F.col("brand").isNotNull()).select("brand", "asin")
-    per_spelling = rows.groupBy("brand").agg(F.count("*").alias("_rows"))
-    lookup = normalised_lookup(rows, "brand", "brand_key")
-    sp = per_spelling.join(lookup, "brand")
-    by_key = sp.groupBy("brand_key").agg(
-        F.count("*").alias("spellings"),
-        F.min(F.struct((-F.col("_rows")).alias("n"), F.col("brand").alias("b"))).alias("_top"))
-    by_key = by_key.where(F.col("spellings") >= 2)
-    products = rows.join(lookup, "brand").join(by_key.select("brand_key"), "brand_key", "left_semi").groupBy(
-        "brand_key").agg(F.count_distinct("asin").alias("products"))
-    return by_key.join(products, "brand_key").select("brand_key", "spellings", "products",
-                                                     F.col("_top.b").alias("top_spelling"))
+    return brand_variants(Tables(spark, root).weekly_estimates.select("brand", "asin"))
 
 
 def unknown_breadcrumb_ids_job(spark: SparkSession, root: str) -> DataFrame:

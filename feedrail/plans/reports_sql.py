@@ -151,7 +151,7 @@ ra AS (
 ALLOCATION_LOSS_REPORT_SQL = L + ", " + ALLOCATION_CTE + f"""
 SELECT {W}, CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue_in, CAST(sum(allocated) AS DECIMAL(30,2))
     AS revenue_allocated,
-  CAST(sum(revenue) - sum(allocated) AS DECIMAL(30,2)) AS lost,
+  CAST(sum(revenue) - COALESCE(sum(allocated), 0) AS DECIMAL(30,2)) AS lost,
   count(*) FILTER (WHERE null_list) AS null_lists, count(*) FILTER (WHERE trail) AS "trailing",
   count(*) FILTER (WHERE repeated) AS repeated
 FROM ra GROUP BY ALL
@@ -291,3 +291,14 @@ SELECT marketplace, root_category_id, asin, unnest(toks) AS seller_id, brand, na
   seller_types
 FROM b
 """
+
+SELLER_COHORTS_SQL = "WITH " + FACT_CTE + """,
+m AS (SELECT marketplace, seller_id, CAST(date_trunc('month', start_date) AS DATE) AS month, revenue
+      FROM fact WHERE seller_id <> ''),
+c AS (SELECT marketplace, seller_id, min(month) AS cohort FROM m GROUP BY ALL),
+sizes AS (SELECT marketplace, cohort, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT marketplace, cohort, month, any_value(cohort_size) AS cohort_size, count(DISTINCT seller_id) AS active,
+  CAST(count(DISTINCT seller_id) AS DOUBLE) / any_value(cohort_size) AS retention,
+  CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue
+FROM m JOIN c USING (marketplace, seller_id) JOIN sizes USING (marketplace, cohort) GROUP BY marketplace, cohort, month
+"""

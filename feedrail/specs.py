@@ -69,42 +69,51 @@ class FeedSpec:
         return [c.name for c in self.csv_cols]
 
 
-def _cols(spec: str) -> tuple[Col, ...]:
-    out = []
-    for item in spec.split(","):
-        item = item.strip()
-        if not item:
-            continue
-        parts = item.split()
-        name, dtype = parts[0], parts[1].replace(";", ",")
-        width = int(parts[2]) if len(parts) > 2 else None
-        out.append(Col(name, dtype, width))
-    return tuple(out)
-
-
-# Columns of a weekly sales file, in declaration order: name, type, text width.
-SALES_CSV = _cols(
-    """
-    start_date date, end_date date, asin string 40, is_available int,
-    category_rank bigint, subcategory_rank bigint, brand string 1000, name string 1000,
-    image_url string 1000, price decimal(10;2), review_count bigint, ratings decimal(3;1),
-    breadcrumb_path_category_ids string 1000, ranking_category_ids string 1000,
-    first_date_available timestamp_ntz,
-    revenue decimal(20;2), revenue_1p decimal(20;2), revenue_3p decimal(20;2),
-    sales decimal(20;2), sales_1p decimal(20;2), sales_3p decimal(20;2),
-    seller_ids string 1000, seller_id_mode string 1000, seller_types string 100
-    """
+# Columns of a weekly sales file, in declaration order.
+SALES_CSV = (
+    Col("start_date", "date"),
+    Col("end_date", "date"),
+    Col("asin", "string", 40),
+    Col("is_available", "int"),
+    Col("category_rank", "bigint"),
+    Col("subcategory_rank", "bigint"),
+    Col("brand", "string", 1000),
+    Col("name", "string", 1000),
+    Col("image_url", "string", 1000),
+    Col("price", "decimal(10,2)"),
+    Col("review_count", "bigint"),
+    Col("ratings", "decimal(3,1)"),
+    Col("breadcrumb_path_category_ids", "string", 1000),
+    Col("ranking_category_ids", "string", 1000),
+    Col("first_date_available", "timestamp_ntz"),
+    Col("revenue", "decimal(20,2)"),
+    Col("revenue_1p", "decimal(20,2)"),
+    Col("revenue_3p", "decimal(20,2)"),
+    Col("sales", "decimal(20,2)"),
+    Col("sales_1p", "decimal(20,2)"),
+    Col("sales_3p", "decimal(20,2)"),
+    Col("seller_ids", "string", 1000),
+    Col("seller_id_mode", "string", 1000),
+    Col("seller_types", "string", 100),
 )
 
 # Columns of a category-tree file, in declaration order.
-CATEGORY_CSV = _cols(
-    """
-    end_date date, start_date date, category_id bigint, active boolean,
-    category_name string 768, preceding_category_id bigint, root_category_id bigint,
-    root_category_name string 768, path_by_id string 768, path_by_name string 768,
-    path_by_id_array string 768, path_by_name_array string 768,
-    category_tree_level int, subcategory_count int, updated_at date
-    """
+CATEGORY_CSV = (
+    Col("end_date", "date"),
+    Col("start_date", "date"),
+    Col("category_id", "bigint"),
+    Col("active", "boolean"),
+    Col("category_name", "string", 768),
+    Col("preceding_category_id", "bigint"),
+    Col("root_category_id", "bigint"),
+    Col("root_category_name", "string", 768),
+    Col("path_by_id", "string", 768),
+    Col("path_by_name", "string", 768),
+    Col("path_by_id_array", "string", 768),
+    Col("path_by_name_array", "string", 768),
+    Col("category_tree_level", "int"),
+    Col("subcategory_count", "int"),
+    Col("updated_at", "date"),
 )
 
 MARKETPLACE = Col("marketplace", "string", 5)
@@ -177,8 +186,3 @@ DIM_COLUMNS = [
     "category_id4", "category_id5", "category_id6",
     "first_date_available", "seller_num", "seller_types", "data_type",
 ]
-
-
-
-def width_of(spec: FeedSpec, name: str) -> int | None:
-    return spec.col(name).width

@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from feedrail.functions.text import normalise_text
+from feedrail.functions.text import normalise_text, normalised_key
 from feedrail.plans import models, reports, weekly_sql
 
 from .conftest import data_dir, duck
@@ -37,8 +37,7 @@ def test_near_duplicates_match_brute_force(spark):
         ("uk", "A8", "Ｓtainless Steel Water Bottle 32 oz Blue"),
     ]
     df = spark.createDataFrame(names, "marketplace string, asin string, name string")
-    lookup = df.select("name").distinct().withColumn("name_key", F.udf(normalise_text)("name"))
-    products = models.name_shingles(df.join(lookup, "name")).select("marketplace", "asin", "shingles")
+    products = models.name_shingles(df.withColumn("name_key", normalised_key("name"))).select("marketplace", "asin", "shingles")
     got = {(r.marketplace, r.asin_a, r.asin_b): r.sim for r in models.near_duplicate_pairs(products).collect()}
     want = {}
     for (m1, a1, n1), (m2, a2, n2) in combinations(names, 2):
@@ -132,3 +131,27 @@ def test_every_product_with_revenue_gets_a_forecast(spark):
     want = duck(root).execute(LOADED + """
         SELECT count(DISTINCT (marketplace, root_category_id, asin)) FROM loaded WHERE revenue IS NOT NULL""")
     assert models.revenue_forecast_job(spark, root).count() == want.fetchone()[0]
+
+
+def test_brand_spellings_unite(spark):
+    """Brands differ in case, white space and Unicode form; the names are made up."""
+    rows = [("Acme", "A1"), ("Acme", "A2"), (" ACME ", "A2"), ("Ａcme", "A3"), ("Bolt", "A1"), ("Bolt", "A4"),
+            (None, "A5"), ("Two  Words", "A6"), ("two words", "A6")]
+    df = spark.createDataFrame(rows, "brand string, asin string")
+    assert sorted(map(tuple, reports.brand_variants(df).collect())) == [
+        ("acme", 3, 3, "Acme"), ("two words", 2, 1, "Two  Words")]
+
+
+def test_brand_shares_of_a_week(spark):
+    """Spellings add up, a NULL brand is a group of its own, and a week without revenue has no shares."""
+    week = ("us", 1, 2023, "01")
+    rows = [(*week, "Acme", 30), (*week, "ACME", 20), (*week, "Bolt", 40), (*week, None, 10), (*week, "Bolt", None),
+            ("us", 1, 2023, "02", "Acme", None)]
+    df = spark.createDataFrame(
+        rows, "marketplace string, root_category_id bigint, year int, week string, brand string, revenue int")
+    df = df.withColumn("revenue", F.col("revenue").cast("decimal(20,2)"))
+    got = {(r.week, r.brand_key): r.share for r in reports.brand_share_weekly(df).collect()}
+    assert got == {("01", "acme"): 0.5, ("01", "bolt"): 0.4, ("01", None): 0.1, ("02", "acme"): None}
+    top = reports.brand_concentration(df).collect()
+    assert [(r.week, r.brands, r.top_brand) for r in top] == [("01", 3, "acme")]
+    assert math.isclose(top[0].hhi, 0.42)

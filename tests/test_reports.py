@@ -7,6 +7,8 @@ import pytest
 from feedrail.plans import (
     categories,
     categories_sql,
+    deliveries,
+    deliveries_sql,
     files,
     files_sql,
     maintenance,
@@ -62,6 +64,9 @@ CASES = [
     ("upsert", maintenance.upsert_job, maintenance_sql.UPSERT_SQL),
     ("conform_types", maintenance.conform_types_job, maintenance_sql.CONFORM_TYPES_SQL),
     ("conform_rejects", maintenance.conform_rejects_job, maintenance_sql.CONFORM_REJECTS_SQL),
+    ("seller_cohorts", reports.seller_cohorts_job, reports_sql.SELLER_COHORTS_SQL),
+    ("delivery_audit", deliveries.delivery_audit_job, deliveries_sql.DELIVERY_AUDIT_SQL),
+    ("apply_restatements", deliveries.apply_restatements_job, deliveries_sql.APPLY_RESTATEMENTS_SQL),
     ("incremental_weekly_fact", maintenance.incremental_weekly_fact_job, maintenance_sql.INCREMENTAL_WEEKLY_FACT_SQL),
 ]
 
@@ -79,6 +84,7 @@ CATEGORY_CASES = [
     ("category_name_lookup", categories.category_name_lookup_job, categories_sql.CATEGORY_NAME_LOOKUP_SQL),
     ("category_changes", categories.category_changes_job, categories_sql.CATEGORY_CHANGES_SQL),
     ("category_history", categories.category_history_job, categories_sql.CATEGORY_HISTORY_SQL),
+    ("current_tree_revenue", categories.current_tree_revenue_job, categories_sql.CURRENT_TREE_REVENUE_SQL),
     ("category_tree_check", categories.category_tree_check_job, categories_sql.CATEGORY_TREE_CHECK_SQL),
 ]
 

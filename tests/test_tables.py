@@ -114,6 +114,19 @@ def test_bucketed_table_created_once(spark):
     assert all(0 <= r.bucket < 1024 for r in first)
 
 
+def test_a_slice_is_one_bucket_of_the_stored_table(spark):
+    from feedrail.operators import tables as tops
+    from feedrail.session import scratch_path
+
+    df = spark.range(500).selectExpr("concat('P', id % 90) AS asin", "id")
+    path = scratch_path(spark, "bucketed")
+    tops.create_bucketed_table(spark, df, "products_in_buckets", path, n=8)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 8
+    for i in range(8):
+        part = tops.read_bucket(spark, "products_in_buckets", i)
+        assert sorted(part.collect()) == sorted(tops.hash_slice(df, "asin", 8, i).collect())
+
+
 def test_record_loaded_files_is_idempotent(spark):
     from feedrail.operators import files as fops
     from feedrail.plans import files
