@@ -55,6 +55,7 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
+        self.token_column = pa.array([self.tokens.get(i) for i in range(max(self.tokens, default=-1) + 1)], pa.binary())
         self.split = regex.compile(PATTERN).findall
         self.known = _Known(self)
         self.stays = lru_cache(REMEMBERED)(self._stays)
@@ -133,6 +134,18 @@ class BytePairs:
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_column(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The same for each list of a column at once: all tokens are laid end to end and cut where a list ends."""
+        laid = self.token_column.take(ids.flatten())
+        if laid.null_count:
+            raise KeyError("an id is not in the table of ranks")
+        if not len(laid):
+            return pa.array([b""] * len(ids), pa.binary())
+        _, starts, data = laid.buffers()
+        last = np.concatenate([[0], np.cumsum(ids.value_lengths())]).astype(np.int64)
+        cuts = np.frombuffer(starts, np.int32)[last]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts), data])
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
@@ -163,8 +176,7 @@ def _decode(name: str):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                data = [codec.decode(ids) for ids in part.column(1).to_pylist()]
-                yield pa.record_batch([*part.columns, pa.array(data, pa.binary())], ["id", "ids", "decoded"])
+                yield pa.record_batch([*part.columns, codec.decode_column(part.column(1))], ["id", "ids", "decoded"])
 
     return run
 
