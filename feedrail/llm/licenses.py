@@ -1,7 +1,8 @@
 """License scans: known phrases, and an exact set-similarity join of text blocks with license notices.
 
-A block is a line of text. A notice matches when the block holds at least
-``CONTAINMENT`` of the notice's distinct words. Words are ordered by how rare
+A block is a line of text, or a window of words somewhat longer than the
+notice, as notices are often wrapped over several lines. A notice matches when
+a block holds at least ``CONTAINMENT`` of its distinct words. Words are ordered by how rare
 they are in the whole corpus, so that only blocks with one of a notice's
 rarest words become candidates; length and positions rule out most of those
 before words are counted.
@@ -21,6 +22,8 @@ from feedrail.llm.words import NOT_ALPHANUMERIC, Words, word_hash, words_of
 from feedrail.sources.tables import read_table
 
 CONTAINMENT = 0.8
+#: Words in a window for each word of the notice: leaves room for comment marks and inserted words.
+WINDOW = 1.5
 #: Phrases whose words must stand next to each other, and their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -81,6 +84,7 @@ class Notices:
         ranks = {int(h): i for i, h in enumerate(order)}
         self.sets = [sorted({ranks[word_hash(w)] for w in text.split()}) for text in NOTICES]
         self.needed = [math.ceil(containment * len(s)) for s in self.sets]
+        self.width = [math.ceil(WINDOW * len(text.split())) for text in NOTICES]
         self.by_prefix: dict[int, list[tuple[int, int]]] = {}
         for k, (own, needed) in enumerate(zip(self.sets, self.needed)):
             for position, word in enumerate(own[:len(own) - needed + 1]):
@@ -96,8 +100,11 @@ class Notices:
         lines = np.union1d(np.flatnonzero(words.data == 10), self._row_starts(words))
         block = np.searchsorted(lines, words.start[hits], "right")
         row = np.searchsorted(words.first, hits, "right") - 1
-        wanted = np.isin(block, np.unique(block[np.isin(rank, self.prefixes)]))
         out: dict[int, dict[int, float]] = {}
+        for k, notice in enumerate(self.sets):
+            for r, common in self._in_windows(k, hits, rank, row, words.first):
+                out.setdefault(r, {})[k] = common / len(notice)
+        wanted = np.isin(block, np.unique(block[np.isin(rank, self.prefixes)]))
         rank, block, row = rank[wanted], block[wanted], row[wanted]
         cuts = np.flatnonzero(np.diff(block)) + 1
         for own, r in zip(np.split(rank, cuts), row[np.concatenate(([0], cuts))] if len(row) else ()):
@@ -114,6 +121,31 @@ class Notices:
                         best[k] = max(best.get(k, 0.0), common / len(notice))
         return out
 
+    def _in_windows(self, k: int, place: np.ndarray, rank: np.ndarray, row: np.ndarray,
+                    first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Rows with a window that matches notice ``k``, and the most distinct words that one window holds."""
+        notice, needed, width = self.sets[k], self.needed[k], self.width[k]
+        rare = place[np.isin(rank, notice[:len(notice) - needed + 1])]
+        if not len(rare):
+            return
+        after = np.searchsorted(rare, place)
+        apart = np.minimum(np.abs(rare[np.minimum(after, len(rare) - 1)] - place),
+                           np.abs(place - rare[np.maximum(after - 1, 0)]))
+        near = (apart < width) & np.isin(rank, notice)
+        place, rank, row = place[near], rank[near], row[near]
+        # A word counts in the windows that begin after its previous place, so each window counts it once.
+        order = np.argsort(rank, kind="stable")
+        again = np.flatnonzero(np.diff(rank[order]) == 0)
+        previous = np.full(len(place), -1)
+        previous[order[again + 1]] = place[order[again]]
+        begin = np.maximum(np.maximum(previous, place - width) + 1, first[row])
+        size = int(first[-1]) + 1
+        held = np.cumsum(np.bincount(begin, minlength=size) - np.bincount(place + 1, minlength=size))
+        start = np.flatnonzero(held >= needed)
+        of = np.searchsorted(first, start, "right") - 1
+        for r in np.unique(of).tolist():
+            yield r, int(held[start[of == r]].max())
+
     @staticmethod
     def _row_starts(words: Words) -> np.ndarray:
         return words.start[words.first[:-1][words.first[:-1] < words.first[1:]]]
@@ -154,7 +186,7 @@ def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: s
     phrase), ``first_word`` and ``last_word`` (smallest and largest start of
     one, else NULL), ``base_labels`` (of phrases), ``labels`` (of notices too)
     and ``score`` (1 with a phrase, else the largest share of a notice that
-    one line holds, or 0). NULL and empty texts have no words. Rows with NULL
+    one line or window holds, or 0). NULL and empty texts have no words. Rows with NULL
     or repeated ids are scanned like others; other columns are ignored.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
