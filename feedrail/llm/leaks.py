@@ -2,19 +2,22 @@
 
 Windows as long as an item slide over each document, and each window's SimHash
 is looked up in an index of the items' fingerprints. The index splits 64 bits
-into 8 blocks: two fingerprints within 15 bits differ in one bit at most on
-some block, so looking up every block with one bit changed misses none.
+into 8 blocks: two fingerprints within 23 bits differ in two bits at most on
+some block, so looking up every block with up to two bits changed misses none.
 Candidates are confirmed by the exact similarity of their shingles, each
 weighted by how often it occurs.
 
-Windows that hold none of any item's shingles have similarity 0 and are not hashed.
+Windows are hashed only where so many of their shingles stand in some item
+that the similarity can reach the threshold.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,13 @@ from feedrail.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
-RADIUS = 15
+#: Wide enough for windows at the least similarity: their fingerprints are 9 to 11 bits apart on average, but vary.
+RADIUS = 23
 BLOCKS = 8
+#: A block of 8 bits with none, one or two of them changed.
+CHANGES = np.array([0, *(1 << a for a in range(8)), *(1 << a | 1 << b for a, b in combinations(range(8), 2))], np.uint8)
+#: Pairs of a window and an item that are looked up at once.
+PAIRS = 1 << 20
 #: Items and characters of items that are sent to the tasks at once; more items take more passes.
 BLOCK_ITEMS, BLOCK_CHARS = 10_000, 10_000_000
 
@@ -53,12 +61,17 @@ class Fingerprints:
         self.tables = []
         for block in range(BLOCKS):
             own = (fingerprints >> np.uint64(8 * block)).astype(np.uint8)
-            near = np.concatenate([own, *(own ^ np.uint8(1 << bit) for bit in range(8))])
+            near = (CHANGES[:, None] ^ own).ravel()
             order = np.argsort(near, kind="stable")
             self.tables.append((np.searchsorted(near[order], np.arange(257)), order % len(own)))
 
     def within(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a window and an item whose fingerprints are at most ``RADIUS`` bits apart."""
+        step = max(1, PAIRS // len(self.fingerprints))
+        found = [(at, *self._within(windows[at: at + step])) for at in range(0, len(windows), step)]
+        return np.concatenate([w + at for at, w, _ in found]), np.concatenate([i for *_, i in found])
+
+    def _within(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = []
         for block, (first, items) in enumerate(self.tables):
             value = (windows >> np.uint64(8 * block)).astype(np.uint8).astype(np.int64)
@@ -99,17 +112,20 @@ class Items:
         ``hits``: for each shingle size, where the document has a shingle of some item.
         """
         best: dict = {}
-        sums = _signs(hashes)
+        sums = None
+        known = {n: np.searchsorted(at, np.arange(len(hashes) + 1)) for n, at in hits.items()}
         for length, (ids, wanted, index) in self.by_length.items():
             n = min(length, SHINGLE_WORDS)
-            if length > len(hashes) or not len(hits[n]):
+            count = length - n + 1
+            # Common shingles c of two windows with the same count give the similarity c / (2 * count - c).
+            needed = math.ceil(2 * count * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) - 1e-9)
+            if length > len(hashes) or len(hits[n]) < needed:
                 continue
-            near = np.zeros(len(hashes) + 2, np.int64)
-            np.add.at(near, np.maximum(hits[n] - (length - n), 0), 1)
-            np.add.at(near, hits[n] + 1, -1)
-            start = np.flatnonzero(np.cumsum(near)[: len(hashes) - length + 1])
+            held = known[n][count: len(hashes) - n + 2] - known[n][: len(hashes) - length + 1]
+            start = np.flatnonzero(held >= needed)
             if not len(start):
                 continue
+            sums = _signs(hashes) if sums is None else sums
             for w, item in zip(*(x.tolist() for x in index.within(_fingerprints(sums, start, length)))):
                 at = np.arange(start[w], start[w] + length - n + 1)
                 own = Counter(run_hashes(hashes[start[w]: start[w] + length], at - start[w], at - start[w] + n).tolist())
