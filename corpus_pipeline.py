@@ -2,6 +2,7 @@
 that hold benchmark passages, redact secrets, and encode what is left.
 
 Each stage works on all that the one before it kept, read back from Parquet.
+Documents without a doc_id or with a repeated one are documents like any other.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrail.llm import byte_pairs, leaks, near_duplicates, secrets, toxicity
+from feedrail.llm.rows import ROW, numbered, row_key
 from feedrail.session import scratch_path
 from feedrail.sources.tables import read_table
 
@@ -22,22 +24,27 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs).withColumn("row_key", row_key("doc_id"))
+    found = near_duplicates.near_copies(rows.select(F.col("row_key").alias("id"), "text"))
+    kept = found.where("id = component").select(F.col("id").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = leaks.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = leaks.benchmark_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"),
+                                  read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = secrets.scan_versions(docs, scratch_path(spark, "ledger")).where("size(findings) > 0").select(
-        "doc_id", "findings")
+    rows = numbered(docs)
+    found = secrets.scan_versions(rows, scratch_path(spark, "ledger"), ROW).where("size(findings) > 0").select(
+        ROW, "findings")
     text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("findings")))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
+    return (rows.join(found, ROW, "left").withColumn("text", text)
             .withColumn("n_chars", F.when(F.col("findings").isNull(), F.col("n_chars"))
                         .otherwise(F.length("text").cast("long"))).select(*docs.columns))
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedrail.llm.rows import KEY, id_of, numbered, row_key
 from feedrail.llm.words import SPACES, mix, words_of
 from feedrail.operators.graph import connected_components
 from feedrail.session import scratch_path
@@ -148,17 +149,24 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     reachable over links) and ``kept`` (the document is that one). NULL and
     empty texts, and texts of separators only, have no shingles and stay
     alone; texts under five words count as one shingle. Ids must be whole
-    numbers; rows with a NULL id are left out, and of repeated ids each row is
-    returned. Other columns are ignored.
+    numbers. Each row is a document of its own, also with a NULL or repeated
+    id: one row of a group is kept, one without an id only if none has one.
+    Other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(
-        "id IS NOT NULL")
-    signed = _stored(texts.mapInArrow(_signatures, "id long, n long, set_key binary, buckets array<long>"),
+    rows = numbered(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    return near_copies(rows.select(row_key("id").alias("id"), "text")).select(
+        id_of("id").alias(id_column), "n_shingles", id_of("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``id``, ``n_shingles`` and ``component`` (smallest id of the group) of texts with unique row keys as ``id``."""
+    signed = _stored(texts.mapInArrow(_signatures, f"id {KEY}, n long, set_key binary, buckets array<long>"),
                      "signatures")
     classes = signed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("class_id"))
     members = signed.select("id", "n", "set_key").join(classes, "set_key", "left")
     heads = signed.join(classes.select(F.col("class_id").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
-    entries = heads.dropDuplicates(["id"]).select("id", F.explode("buckets").alias("bucket"))
+    entries = heads.select("id", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = _stored(entries.join(sizes, "bucket"), "buckets")
 
@@ -168,8 +176,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             .agg(F.max(F.struct("met", (-F.col("id")).alias("least"))).alias("hub"))
             .select("bucket", (-F.col("hub.least")).alias("a")))
     star = shared.join(hubs, "bucket").where(F.col("id") != F.col("a")).select("a", F.col("id").alias("b")).distinct()
-    sets = _stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-                   .mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
+    sets = _stored(texts.join(shared.select("id").distinct(), "id", "left_semi")
+                   .mapInArrow(_sets, f"id {KEY}, shingles array<long>"), "shingles")
     similar = _may_link(F.col("common"), F.col("n_a"), F.col("n_b"))
     tested = _stored(_compared(star, sets), "compared")
     links = tested.where(similar).select("a", "b")
@@ -178,9 +186,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more), "a", "b")
     return (members.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")
-            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "class_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_column) == F.col("component_id")))
+            .select("id", F.col("n").alias("n_shingles"),
+                    F.coalesce("component", "class_id", "id").alias("component")))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

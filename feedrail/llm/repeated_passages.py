@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrail.llm.rows import KEY, id_of, numbered, row_key
 from feedrail.llm.words import SPACES, Words, mix, run_hashes, words_of
 from feedrail.session import scratch_path
 from feedrail.sources.tables import read_table
@@ -112,7 +113,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array(anchors, pa.list_(pa.int64()))], ["id", "n", "digest", "anchors"])
 
 
-_FOUND = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("h1", pa.int64()),
+_FOUND = pa.schema([("id", pa.decimal128(38, 0)), ("start", pa.int64()), ("end", pa.int64()), ("h1", pa.int64()),
                     ("h2", pa.int64())])
 
 
@@ -145,7 +146,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 h2 = run_hashes(mix(hashes + np.uint64(1)), open_, open_ + WINDOW_WORDS).view(np.int64)
                 none = pa.nulls(len(first), pa.int64())
                 yield pa.record_batch([
-                    pa.array(np.full(len(first) + len(open_), doc_id)), pa.array(np.concatenate([first, open_])),
+                    pa.array([doc_id] * (len(first) + len(open_)), _FOUND.field("id").type), pa.array(np.concatenate([first, open_])),
                     pa.array(np.concatenate([last, open_]) + WINDOW_WORDS),
                     pa.concat_arrays([none, pa.array(h1)]), pa.concat_arrays([none, pa.array(h2)])], schema=_FOUND)
 
@@ -193,7 +194,7 @@ def repeated_spans(texts: DataFrame, surveyed: DataFrame) -> tuple[DataFrame, Da
     # A reference has a smaller id than all documents compared with it, so it comes first.
     found = _stored(rows.unionByName(references).repartition("reference", "share")
                     .sortWithinPartitions("reference", "share", "id")
-                    .mapInArrow(_match, "id long, start long, end long, h1 long, h2 long"), "matches")
+                    .mapInArrow(_match, f"id {KEY}, start long, end long, h1 long, h2 long"), "matches")
     left = found.where("h1 IS NOT NULL")
     earliest = left.groupBy("h1", "h2").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     later = left.join(earliest, ["h1", "h2"]).where("id > least")
@@ -201,22 +202,23 @@ def repeated_spans(texts: DataFrame, surveyed: DataFrame) -> tuple[DataFrame, Da
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove each word in a window of 50 words that also starts in a document with a smaller id.
+    """Remove each word in a window of 50 words that an earlier document has too.
 
     Returns ``id_column``, ``n_words``, ``n_removed`` and ``kept_sha256`` (of
     the words left, joined by one space). Windows are judged on the texts as
     they came. NULL and empty texts have no words, texts under 50 words stay
-    whole. Ids must be unique whole numbers; rows with a NULL id are left out.
-    Other columns are ignored.
+    whole. Ids must be whole numbers, and documents count in their order; each
+    row with a repeated id is a document of its own, and rows with a NULL id
+    come last. Other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(
-        "id IS NOT NULL")
-    surveyed = _stored(texts.mapInArrow(_survey, "id long, n long, digest string, anchors array<long>"), "survey")
+    rows = numbered(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    texts = rows.select(row_key("id").alias("id"), "text")
+    surveyed = _stored(texts.mapInArrow(_survey, f"id {KEY}, n long, digest string, anchors array<long>"), "survey")
     spans, sharing = repeated_spans(texts, surveyed)
     cut = (sharing.join(spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "id")
-           .mapInArrow(_cut, "id long, n_removed long, cut_digest string"))
+           .mapInArrow(_cut, f"id {KEY}, n_removed long, cut_digest string"))
     return surveyed.select("id", "n", "digest").join(cut, "id", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_words"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        id_of("id").alias(id_column), F.col("n").alias("n_words"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("cut_digest", "digest").alias("kept_sha256"))
 
 
