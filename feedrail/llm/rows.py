@@ -1,10 +1,11 @@
-"""Keys for single rows of tables whose ids may be missing or repeated."""
+"""Keys for single rows of tables whose ids may be missing or repeated, and places of rows in an order."""
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrail.session import scratch_path
@@ -17,11 +18,36 @@ _SPAN = Decimal(10**19)
 _NO_ID = Decimal(2**63)
 
 
+def stored(rows: DataFrame, name: str = "rows") -> DataFrame:
+    """A copy in the shared scratch folder: later steps read it instead of computing ``rows`` again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def numbered(documents: DataFrame) -> DataFrame:
     """A stored copy with a number for each row in column ``ROW``, so that all later reads see the same numbers."""
-    path = scratch_path(documents.sparkSession, "rows")
-    documents.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return documents.sparkSession.read.parquet(path)
+    return stored(documents.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def placed(rows: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+    """A stored copy with ``place``, each row's number in its group from 0, and ``members``, the group's rows.
+
+    Rows are ascending in ``order``, NULL first; NULL groups are groups like any other. Rows are dealt out
+    by ranges of group and order, so a group of any size is spread over many tasks; only the number of
+    rows of each group in each range is summed up.
+    """
+    sorted_rows = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    # The upper bits of these numbers are the range, the lower ones count its rows.
+    own = stored(sorted_rows.withColumn("at", F.monotonically_increasing_id()).withColumn("range", F.shiftright("at", 33)))
+    group = Window.partitionBy(*(f"own_{g}" for g in groups))
+    runs = own.groupBy(*(F.col(g).alias(f"own_{g}") for g in groups), F.col("range").alias("own_range")).agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(group.orderBy("own_range").rowsBetween(Window.unboundedPreceding, -1))
+    runs = stored(runs.withColumn("before", F.coalesce(before, F.lit(0))).withColumn("members", F.sum("n").over(group)))
+    same = reduce(Column.__and__, (own[g].eqNullSafe(runs[f"own_{g}"]) for g in groups), own["range"] == runs.own_range)
+    return own.join(runs, same).select(*rows.columns, (F.col("at") - F.col("first") + F.col("before")).alias("place"),
+                                       "members")
 
 
 def row_key(id_column: str) -> Column:
