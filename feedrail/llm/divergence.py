@@ -27,7 +27,7 @@ NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 #: A term belongs to the vocabulary from this many documents of its language.
 LEAST_DOCS = 3
 #: Most terms of the transducer, and most bytes of one of its terms.
-HEAD_TERMS, HEAD_BYTES = 1 << 18, 64
+HEAD_TERMS, HEAD_BYTES = 1 << 19, 64
 #: Terms that are reported for each source.
 TOP_TERMS = 200
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -82,8 +82,8 @@ def _key(lang: str, term: str = "") -> bytes:
     return lang.encode() + b"\0" + term.encode()
 
 
-def _head(terms: DataFrame, most: int) -> tuple[Transducer, np.ndarray]:
-    """The transducer of the most common terms, and the place of each of its words in the vocabulary."""
+def _head(terms: DataFrame, most: int) -> tuple[Transducer, np.ndarray, bool]:
+    """The transducer of the most common terms, the place of each of its words in the vocabulary, and whether it has all."""
     short = terms.where(F.octet_length("term") <= HEAD_BYTES)
     order = Window.orderBy(F.desc("docs")).rowsBetween(Window.unboundedPreceding, 0)
     # One row for each different number of documents.
@@ -92,12 +92,12 @@ def _head(terms: DataFrame, most: int) -> tuple[Transducer, np.ndarray]:
     rows = short.where(F.col("docs") >= least).select("lang", "term", "place").toArrow() if least else None
     found = sorted((_key(lang, term), place) for lang, term, place in zip(*(
         c.to_pylist() for c in rows.columns))) if rows else []
-    return Transducer([w for w, _ in found]), np.array([p for _, p in found], np.int64)
+    return Transducer([w for w, _ in found]), np.array([p for _, p in found], np.int64), len(found) == terms.count()
 
 
 def _recount(sent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, places = sent.value
+        head, places, whole = sent.value
         for batch in batches:
             lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
             langs = [_key(x) for x in lang.dictionary.to_pylist()]
@@ -123,6 +123,8 @@ def _recount(sent):
                 hit = number[own] >= 0
                 known.append(group[hit] * len(places) + number[own[hit]])
                 counts.append(n[hit])
+                if whole:  # then other words are no terms
+                    continue
                 rest = at[own[~hit]]
                 yield rows(group[~hit], pa.nulls(len(rest), pa.int64()), _texts(words, rest), n[~hit])
             pair, own = np.unique(np.concatenate(known), return_inverse=True)
