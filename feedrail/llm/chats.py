@@ -70,12 +70,17 @@ def canonical_turns(records: DataFrame, id_column: str = "conv_id", layouts: tup
     """Turns of every record as rows: ``conv_id``, ``turn``, ``role``, ``text``.
 
     The fingerprint covers the field paths that any layout knows, so other
-    columns don't matter. An unknown layout raises ``ValueError``. NULL roles
+    columns don't matter. If columns of several layouts are there, the first
+    layout that is complete counts, and of those that use its columns too the
+    one with most. An unknown layout raises ``ValueError``. NULL roles
     and texts become empty; a NULL array of turns gives no rows.
     """
-    known = {p for layout in layouts for p in layout.paths}
-    own = fingerprint(p for p in field_paths(records.schema) if p in known)
-    chosen = {fingerprint(layout.paths): layout for layout in layouts}.get(own)
+    own = set(field_paths(records.schema))
+    known = fingerprint(own & {p for layout in layouts for p in layout.paths})
+    chosen = {fingerprint(layout.paths): layout for layout in layouts}.get(known)
+    if chosen is None:
+        complete = [layout for layout in layouts if own.issuperset(layout.paths)]
+        chosen = max((x for x in complete if set(x.paths) >= set(complete[0].paths)), key=lambda x: len(x.paths), default=None)
     if chosen is None:
         raise ValueError(f"no layout has the field paths {sorted(field_paths(records.schema))}")
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))

@@ -100,3 +100,27 @@ def test_nearest_vectors(spark):
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>")
     assert vectors.nearest(few, few).count() == 6
     assert vectors.nearest(few.limit(0), few).count() == 0
+
+
+def test_layouts_with_columns_of_other_layouts(spark):
+    """Turns by row and lists of messages keep their meaning beside a column that another layout uses."""
+    rows = spark.createDataFrame([(1, 0, "user", "hi", "x")], "conv_id long, turn int, role string, text string, prompt string")
+    lists = spark.createDataFrame([(1, [("user", "hi")], "x")],
+                                  "conv_id long, messages array<struct<role:string,content:string>>, output string")
+    for frame in (rows, lists):
+        assert [(r.role, r.text) for r in chats.canonical_turns(frame).collect()] == [("user", "hi")]
+
+
+@pytest.mark.parametrize("rows, spread", [(2300, 0), (2500, 1), (9000, 0), (9000, 1)])
+def test_recall_at_several_sizes(spark, rows, spread):
+    """Random vectors of equal and of very unequal lengths; the exact way misses none."""
+    draw = np.random.default_rng(rows)
+    base = draw.standard_normal((rows, 64))
+    base *= np.exp(spread * draw.standard_normal((rows, 1))) / np.linalg.norm(base, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    scores = base[::50] @ base.T
+    scores[np.arange(len(scores)), np.arange(0, rows, 50)] = -np.inf
+    want = {(i * 50, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:20]}
+    for exact, least in ((False, 0.93), (True, 1.0)):
+        got = {(r.query_id, r.vec_id) for r in vectors.nearest(frame, frame.where("vec_id % 50 = 0"), exact=exact).collect()}
+        assert len(got & want) >= least * len(want)
