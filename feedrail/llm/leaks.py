@@ -1,7 +1,7 @@
 """Benchmark decontamination: find passages of benchmark items inside documents.
 
-Windows as long as an item slide over each document, and each window's SimHash
-is looked up in an index of the items' fingerprints. The index splits 64 bits
+Windows as long as an item slide over each document, and the SimHash of each
+window's shingles is looked up in an index of the items' fingerprints. The index splits 64 bits
 into 8 blocks: two fingerprints within 23 bits differ in two bits at most on
 some block, so looking up every block with up to two bits changed misses none.
 Candidates are confirmed by the exact similarity of their shingles, each
@@ -24,33 +24,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrail.llm.words import NOT_ALPHANUMERIC, run_hashes, words_of
+from feedrail.llm.words import NOT_ALPHANUMERIC, mix, run_hashes, words_of
 from feedrail.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
-#: Wide enough for windows at the least similarity: their fingerprints are 9 to 11 bits apart on average, but vary.
+#: At the least similarity a bit differs with a chance of 0.17: 11 bits on average, more than 23 in one of ten thousand cases.
 RADIUS = 23
 BLOCKS = 8
 #: A block of 8 bits with none, one or two of them changed.
 CHANGES = np.array([0, *(1 << a for a in range(8)), *(1 << a | 1 << b for a, b in combinations(range(8), 2))], np.uint8)
 #: Pairs of a window and an item that are looked up at once.
 PAIRS = 1 << 20
+#: Shingles of windows that are fingerprinted at once.
+HASHES = 1 << 17
 #: Items and characters of items that are sent to the tasks at once; more items take more passes.
 BLOCK_ITEMS, BLOCK_CHARS = 10_000, 10_000_000
 
 
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    """Running sums of the hashes' bits as +1 and -1, with a first row of zeros."""
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.zeros((len(hashes) + 1, 64), np.int32)
-    np.cumsum(bits.astype(np.int32) * 2 - 1, axis=0, out=sums[1:])
-    return sums
+def _fingerprints(shingles: np.ndarray) -> np.ndarray:
+    """SimHash of each row of shingle hashes.
 
-
-def _fingerprints(sums: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of the ``length`` words from each start."""
-    return np.packbits(sums[start + length] > sums[start], axis=1, bitorder="little").view("<u8").ravel()
+    The first, second, ... occurrence of a shingle in a row have hashes of their own, so that rows agree in as
+    many bits as their shingles with their counts do, whatever repeats.
+    """
+    rows, count = shingles.shape
+    out = np.zeros(rows, np.uint64)
+    step = max(1, HASHES // count)
+    for at in range(0, rows, step):
+        own = np.sort(shingles[at: at + step], axis=1)
+        place = np.broadcast_to(np.arange(count), own.shape)
+        first = np.ones(own.shape, bool)
+        first[:, 1:] = own[:, 1:] != own[:, :-1]
+        nth = place - np.maximum.accumulate(np.where(first, place, 0), axis=1)
+        own = mix(own + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).astype("<u8")
+        bits = np.unpackbits(own.view(np.uint8).reshape(len(own), count, 8), axis=2, bitorder="little")
+        out[at: at + step] = np.packbits(2 * bits.sum(axis=1, dtype=np.int32) > count, axis=1, bitorder="little").view(
+            "<u8").ravel()
+    return out
 
 
 class Fingerprints:
@@ -100,8 +111,7 @@ class Items:
             n = min(length, SHINGLE_WORDS)
             start = np.arange(length - n + 1)
             made = [run_hashes(h, start, start + n) for _, h in items]
-            index = Fingerprints(np.concatenate([_fingerprints(_signs(h), np.zeros(1, int), length)
-                                                 for _, h in items]))
+            index = Fingerprints(_fingerprints(np.stack(made)))
             self.by_length[length] = [i for i, _ in items], [Counter(m.tolist()) for m in made], index
             shingles.setdefault(n, []).extend(made)
         self.shingles = {n: np.unique(np.concatenate(made)) for n, made in shingles.items()}
@@ -112,7 +122,7 @@ class Items:
         ``hits``: for each shingle size, where the document has a shingle of some item.
         """
         best: dict = {}
-        sums = None
+        shingles: dict[int, np.ndarray] = {}
         known = {n: np.searchsorted(at, np.arange(len(hashes) + 1)) for n, at in hits.items()}
         for length, (ids, wanted, index) in self.by_length.items():
             n = min(length, SHINGLE_WORDS)
@@ -125,12 +135,13 @@ class Items:
             start = np.flatnonzero(held >= needed)
             if not len(start):
                 continue
-            sums = _signs(hashes) if sums is None else sums
-            for w, item in zip(*(x.tolist() for x in index.within(_fingerprints(sums, start, length)))):
-                at = np.arange(start[w], start[w] + length - n + 1)
-                own = Counter(run_hashes(hashes[start[w]: start[w] + length], at - start[w], at - start[w] + n).tolist())
-                common = (own & wanted[item]).total()
-                similarity = common / (2 * (length - n + 1) - common)
+            if n not in shingles:
+                at = np.arange(len(hashes) - n + 1)
+                shingles[n] = run_hashes(hashes, at, at + n)
+            windows = np.lib.stride_tricks.sliding_window_view(shingles[n], count)[start]
+            for w, item in zip(*(x.tolist() for x in index.within(_fingerprints(windows)))):
+                common = (Counter(windows[w].tolist()) & wanted[item]).total()
+                similarity = common / (2 * count - common)
                 if similarity >= LEAST_SIMILARITY:
                     match = similarity, -int(start[w]), length
                     best[ids[item]] = max(best.get(ids[item], match), match)
