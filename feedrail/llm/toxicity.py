@@ -73,17 +73,39 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1], float(w[-1])
 
 
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a task each feature occurs."""
+    texts = np.zeros(1 << HASH_BITS, np.int64)
+    for batch in batches:
+        for words in words_of(batch.column("text"), NOT_ALPHANUMERIC):
+            texts += np.bincount(_present(*features(words))[0], minlength=len(texts))
+    at = np.flatnonzero(texts)
+    yield pa.record_batch([pa.array(at), pa.array(texts[at])], ["feature", "texts"])
+
+
+def _common_features(common):
+    """Each text's features that are common in the sample."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column("text"), NOT_ALPHANUMERIC):
+                index, row = features(words)
+                index, row = _present(index[common.value[index]], row[common.value[index]])
+                own = batch.slice(words.rows.start, len(words.rows))
+                first = np.searchsorted(row, np.arange(len(words.rows) + 1)).astype(np.int32)
+                yield pa.record_batch([own.column("order"), own.column("label"), pa.ListArray.from_arrays(
+                    pa.array(first), pa.array(index.astype(np.int32)))], ["order", "label", "features"])
+
+    return run
+
+
 def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, labels = [], []
     for batch in batches:
         labels.append(batch.column("label").to_numpy(zero_copy_only=False))
-        for words in words_of(batch.column("text"), NOT_ALPHANUMERIC):
-            index, row = _present(*features(words))
-            rows += np.split(index.astype(np.int32), np.searchsorted(row, np.arange(1, len(words.rows))))
+        own = batch.column("features")
+        # Copies, so that no batch stays in memory.
+        rows += np.split(own.flatten().to_numpy().copy(), np.cumsum(own.value_lengths().to_numpy())[:-1])
     if rows:
-        # A feature of one or two texts tells nothing about others.
-        common = np.bincount(np.concatenate(rows), minlength=1 << HASH_BITS) >= LEAST_TEXTS
-        rows = [r[common[r]] for r in rows]
         w, intercept = fit(rows, np.concatenate(labels))
         at = np.flatnonzero(w)
         yield pa.record_batch([pa.array(np.append(at, -1)), pa.array(np.append(w[at], intercept))],
@@ -96,18 +118,27 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
 
     Rows without a label are left out; NULL texts count as empty. The sample is
     bounded by ``fit_rows`` in expectation and depends on ids alone, and one
-    task fits on it in a fixed order, so a second run gives the same model.
+    task fits on it in a fixed order, so a second run gives the same model. That
+    task gets no texts, only the numbers of their common features.
     No labelled rows give an empty model, which scores 0.5.
     """
+    spark = labelled.sparkSession
     known = labelled.where(F.col(label_column).isNotNull())
     share = min(1.0, fit_rows / max(1, known.count()))
     order = F.xxhash64(id_column, F.lit("fit order"))
     sample = known.select(order.alias("order"), F.col(text_column).alias("text"),
                           F.col(label_column).cast("double").alias("label"))
     sample = sample.where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = sample.repartition(1).sortWithinPartitions("order", "label", "text").mapInArrow(
+    # A feature of one or two texts tells nothing about others.
+    texts = sample.select("text").mapInArrow(_count_texts, "feature long, texts long").groupBy("feature").agg(
+        F.sum("texts").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).select("feature").toArrow()
+    common = np.zeros(1 << HASH_BITS, bool)
+    common[texts.column("feature").to_numpy()] = True
+    rows = sample.mapInArrow(_common_features(spark.sparkContext.broadcast(common)),
+                             "order long, label double, features array<int>")
+    fitted = rows.repartition(1).sortWithinPartitions("order", "label", "features").mapInArrow(
         _fit_rows, "feature long, weight double").collect()
-    return {r.feature: r.weight for r in rows}
+    return {r.feature: r.weight for r in fitted}
 
 
 def with_score(documents: DataFrame, model: dict[int, float], text_column: str = "text",
