@@ -16,41 +16,58 @@ from feedrail.session import scratch_path
 from feedrail.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The same rows with a prefix on each column, so that no name meets one that a stage uses inside."""
+    return docs.toDF(*(f"own_{c}" for c in docs.columns))
+
+
+def _back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their former names."""
+    return rows.select(*(F.col(f"own_{c}").alias(c) for c in docs.columns))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't call toxic. It learns from the labelled documents."""
+    """Documents that the toxicity model doesn't call toxic. It learns from the labelled documents.
+
+    NULL and empty texts are scored like others, by the model's intercept. All columns stay as they are.
+    """
     model = toxicity.train_on(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return toxicity.with_score(docs, model).where("toxicity < 0.5").drop("toxicity")
+    return _back(toxicity.with_score(_apart(docs), model, "own_text").where("toxicity < 0.5"), docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    rows = numbered(docs).withColumn("row_key", row_key("doc_id"))
-    found = near_duplicates.near_copies(rows.select(F.col("row_key").alias("id"), "text"))
+    """The document with the smallest id of each group of near copies. Texts without words all stay, as do all columns."""
+    rows = numbered(_apart(docs)).withColumn("row_key", row_key("own_doc_id"))
+    found = near_duplicates.near_copies(rows.select(F.col("row_key").alias("id"), F.col("own_text").alias("text")))
     kept = found.where("id = component").select(F.col("id").alias("row_key"))
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    return _back(rows.join(kept, "row_key", "left_semi"), docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    rows = numbered(docs)
-    found = leaks.benchmark_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"),
+    """Documents without a passage of the benchmark. NULL and empty texts hold none. All columns stay."""
+    rows = numbered(_apart(docs))
+    found = leaks.benchmark_leaks(rows.select(F.col(ROW).alias("doc_id"), F.col("own_text").alias("text")),
                                   read_table(spark, sf_dir, "benchmark"))
-    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
+    return _back(rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti"), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
-    rows = numbered(docs)
-    found = secrets.scan_versions(rows, scratch_path(spark, "ledger"), ROW).where("size(findings) > 0").select(
-        ROW, "findings")
-    text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("findings")))
-    return (rows.join(found, ROW, "left").withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("findings").isNull(), F.col("n_chars"))
-                        .otherwise(F.length("text").cast("long"))).select(*docs.columns))
+    """All documents, with a mark in place of each secret; where there was one, ``n_chars`` is counted again.
+
+    NULL and empty texts stay as they are, and so do all other columns.
+    """
+    rows = numbered(_apart(docs))
+    found = secrets.scan_versions(rows, scratch_path(spark, "ledger"), ROW, "own_text").where(
+        "size(findings) > 0").select(ROW, "findings")
+    text = secrets.redact(F.col("own_text"), F.col("findings"))
+    hit = F.col("findings").isNotNull()
+    return _back(rows.join(found, ROW, "left").withColumn(
+        "own_text", F.when(hit, text).otherwise(F.col("own_text"))).withColumn(
+        "own_n_chars", F.when(hit, F.length("own_text").cast("long")).otherwise(F.col("own_n_chars"))), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Each document's ``doc_id`` and token ``ids``. NULL and empty texts have none; other columns end here."""
     return byte_pairs.encode(docs, byte_pairs.ranks_path())
 
 
