@@ -159,7 +159,7 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
     ts = run_timestamp(ts)
     stamp = F.lit(ts).cast("timestamp_ntz")
     ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
-    found = (files if files is not None else list_files(spark, store_root, spec.feed)).cache()
+    found = (files if files is not None else list_files(spark, store_root, spec.feed, ranked=False)).cache()
     pend = fops.pending(found, ledger, match).select("feed", "rel_path", "file_name")
     if only is not None:
         pend = pend.join(only.select("rel_path"), "rel_path", "left_semi")
@@ -203,7 +203,7 @@ def recover_skipped_files(spark: SparkSession, store_root: str, spec: FeedSpec,
     partition values, so a second run finds nothing to recover. Appended rows
     keep their ``rel_path`` and ``line_no``.
     """
-    found = list_files(spark, store_root, spec.feed)
+    found = list_files(spark, store_root, spec.feed, ranked=False)
     ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     skipped = fops.pending(found, ledger, "identity").select("rel_path").join(
         fops.pending(found, ledger).select("rel_path"), "rel_path", "left_anti")

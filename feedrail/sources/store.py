@@ -1,33 +1,35 @@
-"""Reading a CSV file store: listing, header-only reads and typed scans.
-
-Listing walks the feed's directories on the executors (one task per group
-of top-level directories), so a listing of millions of files is a
-distributed DataFrame, never a driver-side list. Header reads run on
-the executors, one short read per file. Data is read by Spark's CSV reader,
-one read per distinct header layout, so columns bind by name even when files
-order them differently.
+"""Reading a CSV file store: listing, header-only reads and scans.
+
+Paths stay in DataFrames all the way, so a store of millions of files never
+passes through the driver. Directories are listed level by level, each level
+spread over all tasks. Headers and data lines are read by the tasks that hold
+the files' paths; data lines are numbered as they are read, in bounded pieces.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Callable, Iterator
+from itertools import islice, zip_longest
 from urllib.parse import unquote, urlparse
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedrail.session import scratch_path
 from feedrail.sources.manifest import BOM, CSV_SUFFIX, STORE_PREFIX
 
-# Null marker for the reader that never occurs in data, so every cell stays text.
-NEVER_NULL = "\u0001\u0002feedrail-no-null\u0002\u0001"
-
-_LIST_SCHEMA = "feed string, rel_path string, file_name string, ord bigint"
+#: Data lines that a task holds at once.
+LINES = 10_000
+#: Cells of any length are read.
+_LONGEST_CELL = 2**31 - 1
 
 
 def _local_path(uri: str) -> str:
-    p = urlparse(uri)
-    return unquote(p.path) if p.scheme in ("", "file") else uri
+    return unquote(urlparse(uri).path) if uri.startswith("file:") else uri
 
 
 def join_path(root: str, rel: str) -> str:
@@ -43,52 +45,49 @@ def _filesystem(uri: str):
     return pafs.LocalFileSystem(), _local_path(uri)
 
 
-def _walk(store_root: str, feed: str):
-    """Executor-side listing: every ``.csv`` file below each directory of a batch."""
-    def run(batches):
+def _spread(paths: DataFrame) -> DataFrame:
+    """The same rows dealt over all cores, however few bytes they have; many rows go to more tasks."""
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(max(cores, int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _list_level(store_root: str) -> Callable:
+    """Lists the entries of each directory of a batch, without those below them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.fs as pafs
 
         fs, base = _filesystem(store_root)
         base = base.rstrip("/") + "/"
-        for pdf in batches:
-            out = []
-            for d in pdf["dir"]:
-                sub = _filesystem(d)[1]
-                for info in fs.get_file_info(pafs.FileSelector(sub, recursive=True)):
-                    if info.type == pafs.FileType.File and info.path.endswith(CSV_SUFFIX):
-                        out.append(info.path[len(base):] if info.path.startswith(base) else info.path)
-            yield pd.DataFrame({"feed": [feed] * len(out), "rel_path": out})
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(base + folder, allow_not_found=True))
+                found = [x for x in found if x.type == pafs.FileType.Directory or x.path.endswith(CSV_SUFFIX)]
+                yield pa.record_batch([pa.array([x.path[len(base):] for x in found], pa.string()),
+                                       pa.array([x.type == pafs.FileType.Directory for x in found], pa.bool_())],
+                                      ["rel_path", "folder"])
 
     return run
 
 
-def list_files(spark: SparkSession, store_root: str, feed: str) -> DataFrame:
+def list_files(spark: SparkSession, store_root: str, feed: str, ranked: bool = True) -> DataFrame:
     """Every ``.csv`` file (case-sensitive suffix) below the feed's root, at any depth.
 
     ``rel_path`` is relative to the store root; ``ord`` is the 1-based rank of
-    ``rel_path`` in binary order. Zero-byte and header-only files are listed;
-    a missing root gives no rows, any other failure is raised. Only the feed root's immediate entries are
-    listed on the driver; each sub-directory is walked by an executor task,
-    so the full listing never passes through the driver.
+    ``rel_path`` in binary order, left out unless ``ranked``. Zero-byte and
+    header-only files are listed; a missing root gives no rows, any other
+    failure is raised. Each level of directories is listed by all tasks and
+    stored, so a deep tree below a single directory is spread as well.
     """
-    import pyarrow.fs as pafs
-
-    feed_root = join_path(store_root, f"{STORE_PREFIX}{feed}")
-    fs, root_path = _filesystem(feed_root)
-    base = _filesystem(store_root)[1].rstrip("/") + "/"
-    try:
-        top = fs.get_file_info(pafs.FileSelector(root_path, recursive=False))
-    except FileNotFoundError:
-        top = []
-    dirs = [join_path(store_root, i.path[len(base):]) for i in top if i.type == pafs.FileType.Directory]
-    here = [(feed, i.path[len(base):]) for i in top
-            if i.type == pafs.FileType.File and i.path.endswith(CSV_SUFFIX)]
-    seeds = spark.createDataFrame([(d,) for d in dirs], "dir string")
-    walked = seeds.repartition(max(1, min(len(dirs), spark.sparkContext.defaultParallelism * 4)), "dir").mapInPandas(
-        _walk(store_root, feed), "feed string, rel_path string")
-    listed = walked.unionByName(spark.createDataFrame(here, "feed string, rel_path string"))
-    return with_global_rank(listed, "rel_path", "ord").select(
-        "feed", "rel_path", F.substring_index("rel_path", "/", -1).alias("file_name"), "ord")
+    schema = "rel_path string, folder boolean"
+    level = spark.createDataFrame([(f"{STORE_PREFIX}{feed}", True)], schema)
+    found = spark.createDataFrame([], schema)
+    while not (folders := level.where("folder").select("rel_path")).isEmpty():
+        path = scratch_path(spark, "listing")
+        _spread(folders).mapInArrow(_list_level(store_root), schema).write.parquet(path)
+        level = spark.read.parquet(path)
+        found = found.unionByName(level.where("NOT folder"))
+    listed = found.select(F.lit(feed).alias("feed"), "rel_path", F.substring_index("rel_path", "/", -1).alias("file_name"))
+    return with_global_rank(listed, "rel_path", "ord") if ranked else listed
 
 
 def with_global_rank(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -104,57 +103,53 @@ def with_global_rank(df: DataFrame, col: str, out: str) -> DataFrame:
     return ordered.sparkSession.createDataFrame(ranked, schema)
 
 
-_HEADER_SCHEMA = T.StructType([
-    T.StructField("rel_path", T.StringType()),
-    T.StructField("columns", T.ArrayType(T.StringType())),
-    T.StructField("error", T.StringType()),
-])
+_HEADER_SCHEMA = pa.schema([("rel_path", pa.string()), ("columns", pa.list_(pa.string())), ("error", pa.string())])
 
 
-def _read_first_line(path: str) -> tuple[list[str] | None, str | None]:
+def _read_header(fs, path: str) -> tuple[list[str] | None, str | None]:
     try:
-        if "://" in path and not path.startswith("file:"):
-            import pyarrow.fs as pafs
-
-            fs, p = pafs.FileSystem.from_uri(path)
-            with fs.open_input_stream(p) as fh:
-                head = b""
-                while b"\n" not in head and (more := fh.read(1 << 16)):
-                    head += more
-        else:
-            with open(_local_path(path), "rb") as fh:
-                head = fh.readline()
+        with fs.open_input_stream(path) as lines:
+            head = b""
+            while b"\n" not in head and (more := lines.read(1 << 16)):
+                head += more
     except OSError as e:
         return None, f"unreadable: {e.__class__.__name__}"
     if not head:
         return None, "empty file"
-    line = head.split(b"\n", 1)[0]
-    text = line.decode("utf-8", errors="replace")
-    if text.startswith(BOM):
-        text = text[1:]
-    if text.endswith("\r"):
-        text = text[:-1]
-    return text.split(","), None
+    text = head.split(b"\n", 1)[0].decode("utf-8", errors="replace").removeprefix(BOM).removesuffix("\r")
+    return next(csv.reader([text]), [""]), None
 
 
 def read_headers(files: DataFrame, store_root: str) -> DataFrame:
     """Header names of each file in ``files`` (``rel_path``), read on the executors.
 
-    Only the first line of each file is read. A zero-byte file gives a NULL
-    ``columns`` and ``error = 'empty file'``.
+    Only the first line of each file is read. Names may stand in double quotes,
+    which don't belong to them. A zero-byte file gives a NULL ``columns`` and
+    ``error = 'empty file'``.
     """
-    root = store_root
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(_LONGEST_CELL)
+        fs, base = _filesystem(store_root)
+        for batch in batches:
+            paths = batch.column(0).to_pylist()
+            found = [_read_header(fs, join_path(base, p)) for p in paths]
+            yield pa.record_batch([paths, [c for c, _ in found], [e for _, e in found]], schema=_HEADER_SCHEMA)
+
+    return _spread(files.select("rel_path")).mapInArrow(run, "rel_path string, columns array<string>, error string")
 
-    def run(batches):
-        for pdf in batches:
-            out = [(_read_first_line(join_path(root, rp)), rp) for rp in pdf["rel_path"]]
-            yield pd.DataFrame({
-                "rel_path": [rp for _, rp in out],
-                "columns": [c for (c, _), _ in out],
-                "error": [e for (_, e), _ in out],
-            })
 
-    return files.select("rel_path").mapInPandas(run, _HEADER_SCHEMA)
+def _read_lines(fs, path: str, wanted: list[int | None]) -> Iterator[tuple[int, list[list[str | None]]]]:
+    """Pieces of a file: the number of the first data line, and the cells of each wanted field."""
+    with fs.open_input_stream(path) as data:
+        # Line ends inside quotes are kept as they are.
+        records = filter(None, csv.reader(io.TextIOWrapper(data, "utf-8", "replace", newline="")))
+        next(records, None)
+        at = 1
+        while piece := list(islice(records, LINES)):
+            cells = list(zip_longest(*piece, fillvalue=""))
+            yield at, [[None] * len(piece) if i is None else cells[i] if i < len(cells) else [""] * len(piece)
+                       for i in wanted]
+            at += len(piece)
 
 
 def scan_csv(spark: SparkSession, store_root: str, files: DataFrame, declared: list[str],
@@ -165,42 +160,25 @@ def scan_csv(spark: SparkSession, store_root: str, files: DataFrame, declared: l
     column whatever the header says, as a positional bulk load does.
 
     Returns ``rel_path``, ``line_no`` (1-based data line) and one text column
-    per ``declared`` name (NULL only when the file lacks that column). Files
-    are grouped by their header layout; each group is one CSV read with the
-    layout as its schema. ``multiLine`` keeps each file in one task, which
-    preserves line order for ``line_no``.
+    per ``declared`` name (NULL only when the file lacks that column). Of
+    names that a header repeats, the first counts; missing cells at the end of
+    a line are empty and further ones are ignored, as are blank lines. Files with NULL
+    ``columns`` have no lines. Each file is read by one task, in pieces.
     """
-    layouts = [tuple(r["columns"]) for r in files.select("columns").where(F.col("columns").isNotNull())
-               .distinct().collect()]
-    parts = []
-    for layout in layouts:
-        paths = [join_path(store_root, r["rel_path"]) for r in
-                 files.where(F.col("columns") == F.array(*[F.lit(c) for c in layout])).select("rel_path").collect()]
-        if not paths:
-            continue
-        names = [f"_c{i}" for i in range(len(layout))]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-              .option("quote", '"').option("escape", '"').option("nullValue", NEVER_NULL)
-              .option("mode", "PERMISSIVE").csv(paths))
-        first = {}
-        bound = declared if bind == "position" else layout
-        for i, name in enumerate(bound[:len(names)]):
-            first.setdefault(name, names[i])
-        cols = [F.coalesce(F.col(first[c]), F.lit("")).alias(c) if c in first else F.lit(None).cast("string").alias(c)
-                for c in declared]
-        parts.append(df.select(F.col("_metadata.file_path").alias("_uri"),
-                               F.monotonically_increasing_id().alias("_seq"), *cols))
-    if not parts:
-        empty = T.StructType([T.StructField("rel_path", T.StringType()), T.StructField("line_no", T.IntegerType())]
-                             + [T.StructField(c, T.StringType()) for c in declared])
-        return spark.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    base = F.lit(_local_path(store_root).rstrip("/") + "/")
-    path = F.regexp_replace(F.col("_uri"), "^file:(//)?", "")
-    rel = F.when(path.startswith(base), F.substring(path, F.length(base) + 1, F.lit(1 << 30))).otherwise(path)
-    w = Window.partitionBy("_uri").orderBy("_seq")
-    return out.select(F.url_decode(F.regexp_replace(rel, r"\+", "%2B")).alias("rel_path"),
-                      F.row_number().over(w).cast("int").alias("line_no"), *declared)
+    schema = pa.schema([("rel_path", pa.string()), ("line_no", pa.int32()), *((f"c{i}", pa.string()) for i in range(len(declared)))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(_LONGEST_CELL)
+        fs, base = _filesystem(store_root)
+        for batch in batches:
+            for path, columns in zip(*(c.to_pylist() for c in batch.columns)):
+                names = declared[:len(columns)] if bind == "position" else columns
+                wanted = [names.index(c) if c in names else None for c in declared]
+                for at, cells in _read_lines(fs, join_path(base, path), wanted):
+                    n = len(cells[0]) if cells else 0
+                    yield pa.record_batch([[path] * n, range(at, at + n), *cells], schema=schema)
+
+    paths = _spread(files.where(F.col("columns").isNotNull()).select("rel_path", "columns"))
+    out = T.StructType([T.StructField("rel_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                        *(T.StructField(c, T.StringType()) for c in declared)])
+    return paths.mapInArrow(run, out)
