@@ -14,6 +14,10 @@ One load of one feed:
    raw table already holds, and append the rest with the run's audit time;
 8. only then record each loaded file in the ledger.
 
+Several loads may run at once. Each reads its files on its own, but steps 7
+and 8 are taken in turns: a load that gets its turn leaves out the files that
+others have recorded since it listed them.
+
 Because data is written before the ledger and step 7 skips stored keys, a
 load stopped between steps 7 and 8 can simply be run again: nothing is
 duplicated and the ledger ends with one row per file.
@@ -34,6 +38,7 @@ from feedrail.operators.loaded import cut_to_widths, key_is_complete
 from feedrail.plans.weekly import run_timestamp
 from feedrail.sources.manifest import LEDGER_KEY, pair_value, with_path_columns
 from feedrail.sources.store import list_files, read_headers, scan_csv
+from feedrail.sources.turns import turn
 from feedrail.specs import FEEDS, FeedSpec
 from feedrail.sources.tables import read_stored
 
@@ -121,10 +126,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def append_new(winners: DataFrame, spec: FeedSpec, raw_path: str, ts: dt.datetime, with_source: bool = False) -> None:
-    """Append to the raw table the rows (one per key) whose key it lacks, with the run's audit time."""
+def append_new(winners: DataFrame, spec: FeedSpec, raw_path: str, ts: dt.datetime, with_source: bool = False,
+               weeks: list[dt.date] | None = None) -> None:
+    """Append to the raw table the rows (one per key) whose key it lacks, with the run's audit time.
+
+    ``weeks``: the different ``end_date`` of ``winners``, if known. Stored keys of other weeks are not read then: every
+    load stores few weeks, so most files of the table are skipped by their statistics.
+    """
     stamp = F.lit(ts).cast("timestamp_ntz")
     raw = _read_or_empty(winners.sparkSession, raw_path, raw_schema(spec))
+    if weeks is not None:
+        raw = raw.where(F.col("end_date").isin(weeks))
     new = winners.join(raw.select(*spec.key), list(spec.key), "left_anti")
     new.select(*[c.name for c in spec.columns], *(("rel_path", "line_no") if with_source else ())).withColumns(
         {"created_datetime": stamp, "modified_datetime": stamp}).write.mode("append").parquet(raw_path)
@@ -138,11 +150,32 @@ def record_files(files: DataFrame, ledger_path: str, ts: dt.datetime) -> None:
     rows.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("append").parquet(ledger_path)
 
 
+@dataclass
+class PendingFiles:
+    """What a load found: the number of listed files, and the header checks of the pending ones."""
+
+    checks: DataFrame
+    files_found: int
+    files_pending: int
+
+
+def check_pending(spark: SparkSession, store_root: str, spec: FeedSpec, ledger_path: str, only: DataFrame | None = None,
+                  files: DataFrame | None = None, match: str = "basename") -> PendingFiles:
+    """List a feed's files and check the headers of those that the ledger lacks. See ``load_feed`` for the arguments."""
+    ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+    found = (files if files is not None else list_files(spark, store_root, spec.feed, ranked=False)).cache()
+    pend = fops.pending(found, ledger, match).select("feed", "rel_path", "file_name")
+    if only is not None:
+        pend = pend.join(only.select("rel_path"), "rel_path", "left_semi")
+    checks = header_checks(pend, store_root).cache()
+    return PendingFiles(checks, found.count(), checks.count())
+
+
 def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: str, ledger_path: str,
               ts: dt.datetime | None = None, write_ledger: bool = True, only: DataFrame | None = None,
               mode: str = "lenient", files: DataFrame | None = None,
               quarantine_path: str | None = None, bind: str = "name", match: str = "basename",
-              with_source: bool = False) -> FeedLoad:
+              with_source: bool = False, pending: PendingFiles | None = None) -> FeedLoad:
     """Load one feed's pending files into the raw table at ``raw_path``.
 
     ``only`` restricts the run to some pending files (by ``rel_path``).
@@ -155,37 +188,45 @@ def load_feed(spark: SparkSession, store_root: str, spec: FeedSpec, raw_path: st
     by header name. ``match="identity"`` takes a file for loaded only when its
     partition values are in the ledger too, not just its base name.
     ``with_source`` also stores each row's ``rel_path`` and ``line_no``.
+    ``pending`` is what ``check_pending`` found earlier for the same arguments.
     """
     ts = run_timestamp(ts)
     stamp = F.lit(ts).cast("timestamp_ntz")
-    ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
-    found = (files if files is not None else list_files(spark, store_root, spec.feed, ranked=False)).cache()
-    pend = fops.pending(found, ledger, match).select("feed", "rel_path", "file_name")
-    if only is not None:
-        pend = pend.join(only.select("rel_path"), "rel_path", "left_semi")
-    checks = header_checks(pend, store_root).cache()
-    n_found, n_pending = found.count(), checks.count()
+    found = pending or check_pending(spark, store_root, spec, ledger_path, only, files, match)
+    checks = found.checks
     passed = checks.where(~F.col("ok")).isEmpty()
     raw = _read_or_empty(spark, raw_path, raw_schema(spec))
     empty_rejects = spark.createDataFrame([], "rel_path string, line_no int")
-    if not passed or n_pending == 0:
-        return FeedLoad(spec.feed, checks, passed, raw.where(F.lit(False)), empty_rejects, n_found, n_pending, 0, 0)
+    if not passed or found.files_pending == 0:
+        return FeedLoad(spec.feed, checks, passed, raw.where(F.lit(False)), empty_rejects, found.files_found,
+                        found.files_pending, 0, 0)
 
     lines = typed_lines(spark, store_root, checks, spec, mode, bind).cache()
     rows_read = lines.count()
     rejects = lines.where(~key_is_complete(spec)).select("rel_path", "line_no", *spec.key)
-    if quarantine_path:
-        kept = _read_or_empty(spark, quarantine_path, "rel_path string, line_no int")
-        # A stopped load that is run again meets the same lines.
-        rejects.join(kept, ["rel_path", "line_no"], "left_anti").withColumn("rejected_at", stamp).write.mode("append").parquet(quarantine_path)
-    complete = cut_to_widths(lines.where(key_is_complete(spec)), spec)
-    winners = first_per_key(complete, list(spec.key), [F.col("rel_path"), F.col("line_no")])
-    append_new(winners, spec, raw_path, ts, with_source)
-    if write_ledger:
-        record_files(checks, ledger_path, ts)
-    appended = spark.read.parquet(raw_path).where(F.col("created_datetime") == stamp)
+    weeks = [r[0] for r in lines.select("end_date").where("end_date IS NOT NULL").distinct().collect()]
+    with turn(spark, f"{ledger_path.rstrip('/')}-turns"):
+        # Another load may have recorded some of these files meanwhile.
+        ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+        own = fops.pending(checks.select("feed", "rel_path"), ledger, match).select(
+            "feed", "table_name", "rel_path", "file_name", "pairs").cache()
+        n_own = own.count()
+        mine = lines if n_own == found.files_pending else lines.join(own.select("rel_path"), "rel_path", "left_semi")
+        if quarantine_path:
+            kept = _read_or_empty(spark, quarantine_path, "rel_path string, line_no int")
+            # A stopped load that is run again meets the same lines.
+            rejects.join(kept, ["rel_path", "line_no"], "left_anti").withColumn("rejected_at", stamp).write.mode(
+                "append").parquet(quarantine_path)
+        if n_own:
+            complete = cut_to_widths(mine.where(key_is_complete(spec)), spec)
+            winners = first_per_key(complete, list(spec.key), [F.col("rel_path"), F.col("line_no")])
+            append_new(winners, spec, raw_path, ts, with_source, weeks)
+            if write_ledger:
+                record_files(own, ledger_path, ts)
+        own.unpersist()
+    appended = _read_or_empty(spark, raw_path, raw_schema(spec)).where(F.col("created_datetime") == stamp)
     lines.unpersist()
-    return FeedLoad(spec.feed, checks, True, appended, rejects, n_found, n_pending, n_pending, rows_read)
+    return FeedLoad(spec.feed, checks, True, appended, rejects, found.files_found, found.files_pending, n_own, rows_read)
 
 
 def load_all_feeds(spark: SparkSession, store_root: str, raw_paths: dict[str, str], ledger_path: str,
@@ -203,7 +244,7 @@ def recover_skipped_files(spark: SparkSession, store_root: str, spec: FeedSpec,
     partition values, so a second run finds nothing to recover. Appended rows
     keep their ``rel_path`` and ``line_no``.
     """
-    found = list_files(spark, store_root, spec.feed, ranked=False)
+    found = list_files(spark, store_root, spec.feed, ranked=False).cache()
     ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     skipped = fops.pending(found, ledger, "identity").select("rel_path").join(
         fops.pending(found, ledger).select("rel_path"), "rel_path", "left_anti")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from feedrail.plans import ingest, refresh
+from feedrail.sources import turns
 from feedrail.specs import FEEDS, WEEKLY_SALES
 from feedrail.streaming import arrivals
 
@@ -67,3 +69,31 @@ def test_repeated_load_quarantines_a_line_once(spark, tmp_path):
         ingest.load_feed(spark, store, WEEKLY_SALES, raw, ledger, write_ledger=False, quarantine_path=quarantine)
     assert spark.read.parquet(quarantine).count() == 1
     assert spark.read.parquet(raw).count() == 0
+
+
+def test_loads_at_once_store_each_key_once(spark, tmp_path):
+    """Both loads have listed the same files before either stores a row; a file that comes later is for the second."""
+    store, raw, ledger = (str(tmp_path / n) for n in ("store", "raw", "ledger"))
+    for i in range(4):
+        deliver(tmp_path / "store", f"{i}.csv", 1_700_000_000, asin=f"B{i // 2}", revenue=f"{i}.00")
+    first = ingest.check_pending(spark, store, WEEKLY_SALES, ledger)
+    deliver(tmp_path / "store", "9.csv", 1_700_000_000, asin="B9")
+    second = ingest.check_pending(spark, store, WEEKLY_SALES, ledger)
+    with ThreadPoolExecutor(2) as pool:
+        loads = [x.result() for x in [pool.submit(ingest.load_feed, spark, store, WEEKLY_SALES, raw, ledger, pending=p)
+                                      for p in (first, second)]]
+    assert sorted((r.asin, r.revenue) for r in spark.read.parquet(raw).collect() if r.asin != "B9") == [("B0", 0), ("B1", 2)]
+    assert spark.read.parquet(raw).count() == 3
+    assert sorted(r.file_name for r in spark.read.parquet(ledger).collect()) == ["0.csv", "1.csv", "2.csv", "3.csv", "9.csv"]
+    assert sum(x.files_loaded for x in loads) == 5
+
+
+def test_turns_follow_one_another_and_run_out(spark, tmp_path):
+    folder = str(tmp_path / "turns")
+    with pytest.raises(KeyError), turns.turn(spark, folder):
+        raise KeyError
+    with turns.turn(spark, folder) as number:
+        assert number == 2
+        # The run that holds turn 2 seems to have died: its lease is over.
+        with turns.turn(spark, folder, lease=0.0) as after:
+            assert after == 3
