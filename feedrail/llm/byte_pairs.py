@@ -29,8 +29,8 @@ from feedrail.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES = 32
-#: Distinct pieces whose ids a worker remembers, about 10 MB.
-REMEMBERED = 1 << 16
+#: Distinct pieces whose ids a worker remembers, some 50 MB.
+REMEMBERED = 1 << 18
 _NEVER = 1 << 31
 
 
