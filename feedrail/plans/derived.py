@@ -23,7 +23,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedrail.functions.lists import (
@@ -134,7 +134,8 @@ def _stored_or_empty(spark, path: str | None, schema) -> DataFrame:
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def refresh_stored(raw: DataFrame, current_path: str | None, out_path: str, table: str = "fact") -> DataFrame:
+def refresh_stored(raw: DataFrame, current_path: str | None, out_path: str, table: str = "fact",
+                   computed: Observation | None = None) -> DataFrame:
     """Rebuild a derived table from the raw table and merge it into its stored version.
 
     ``raw`` is the loaded raw weekly table with its audit columns; derived
@@ -142,6 +143,7 @@ def refresh_stored(raw: DataFrame, current_path: str | None, out_path: str, tabl
     rows (NULLs included) while keeping their ``created_datetime``, and never
     deletes. Parquet cannot be updated in place, so the merged table is
     written to ``out_path``; readers then switch from ``current_path``.
+    ``computed`` gets the number of ``rows`` that were computed from ``raw``.
     """
     from feedrail.operators.tables import upsert
     from feedrail.specs import DIM_KEY, FACT_KEY
@@ -152,6 +154,8 @@ def refresh_stored(raw: DataFrame, current_path: str | None, out_path: str, tabl
         fresh, key, cols = product_dimension(raw, keep_audit=True), DIM_KEY, DIM_COLUMNS
     current = _stored_or_empty(raw.sparkSession, current_path, fresh.schema)
     update = [c for c in cols if c not in key] + ["modified_datetime"]
-    merged = upsert(current, fresh, key, update).drop("from_source")
-    merged.write.parquet(out_path)
+    merged = upsert(current, fresh, key, update)
+    if computed is not None:
+        merged = merged.observe(computed, F.count_if("from_source").alias("rows"))
+    merged.drop("from_source").write.parquet(out_path)
     return raw.sparkSession.read.parquet(out_path)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from feedrail import scheduled
 from feedrail.plans import ingest, refresh
 from feedrail.sources import turns
 from feedrail.specs import FEEDS, WEEKLY_SALES
@@ -97,3 +99,35 @@ def test_turns_follow_one_another_and_run_out(spark, tmp_path):
         # The run that holds turn 2 seems to have died: its lease is over.
         with turns.turn(spark, folder, lease=0.0) as after:
             assert after == 3
+
+
+def test_command_logs_each_step_and_publishes_changes(spark, tmp_path):
+    store, tables = tmp_path / "store", str(tmp_path / "tables")
+    deliver(store, "a.csv", 1_700_000_000, seller_id_mode="S1|S2", brand="old")
+
+    def run():
+        before = 0 if not (tmp_path / "tables/log").exists() else spark.read.parquet(f"{tables}/log").count()
+        scheduled.main([str(store), tables])
+        log = spark.read.parquet(f"{tables}/log")
+        assert log.count() == before + 6
+        newest = log.where(log.run_at == log.agg({"run_at": "max"}).first()[0])
+        steps = {r.step: (r.passed, r.files_loaded, r.rows_written) for r in newest.collect()}
+        change = refresh.latest_changes(spark, f"{tables}/derived", "tb_data_product").collect()
+        return steps, sorted((r.seller_id, r.brand, r.change, r.changed) for r in change)
+
+    steps, change = run()
+    assert steps[WEEKLY_SALES.feed] == (True, 1, 1)
+    assert steps["product_dimension"] == steps["weekly_seller_fact"] == (True, None, 2)
+    assert change == [("S1", "old", "insert", None), ("S2", "old", "insert", None)]
+    # The new best row of the product has another brand and lacks seller S1, whose row stays as it was.
+    deliver(store, "b.csv", 1_700_000_001, week="02", seller_id_mode="S2|S3", brand="new")
+    (store / "version=2/format=csv" / f"table={FEEDS[1].feed}").mkdir()
+    (store / "version=2/format=csv" / f"table={FEEDS[1].feed}" / "bad.csv").write_text("no,such,columns\n")
+    time.sleep(1)
+    steps, change = run()
+    assert steps[WEEKLY_SALES.feed] == (True, 1, 1) and steps[FEEDS[1].feed] == (False, 0, 0)
+    assert steps["product_dimension"] == (True, None, 2) and steps["weekly_seller_fact"] == (True, None, 4)
+    assert change == [("S2", "new", "update", ["brand"]), ("S3", "new", "insert", None)]
+    time.sleep(1)
+    steps, change = run()
+    assert steps[WEEKLY_SALES.feed] == (True, 0, 0) and steps["weekly_seller_fact"] == (True, None, 4) and change == []
