@@ -128,6 +128,11 @@ class BytePairs:
         whole = self.ranks.get(data)
         return self.tree(data) if whole is None else [whole]
 
+    def forget(self) -> None:
+        """Free the memory of remembered pieces; a worker process goes on to tasks of other kinds."""
+        self.known.clear()
+        self.stays.cache_clear()
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), np.int32)
 
@@ -166,6 +171,7 @@ def _encode(name: str):
                 part = batch.slice(at, 256)
                 ids = [codec.encode(text or "") for text in part.column(1).to_pylist()]
                 yield pa.record_batch([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["id", "ids"])
+        codec.forget()
 
     return run
 

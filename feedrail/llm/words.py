@@ -101,3 +101,5 @@ def words_of(column: pa.Array, separators: bytes, lower: bool = True) -> Iterato
         yield Words(range(at, to), data, start, end, run_hashes(code[data], start, end),
                     np.searchsorted(start, bounds))
         at = to
+    # Columns of long texts would otherwise stay in the worker process.
+    pa.default_memory_pool().release_unused()
