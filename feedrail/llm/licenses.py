@@ -105,14 +105,17 @@ class Notices:
             for r, common in self._in_windows(k, hits, rank, row, words.first):
                 out.setdefault(r, {})[k] = common / len(notice)
         wanted = np.isin(block, np.unique(block[np.isin(rank, self.prefixes)]))
-        rank, block, row = rank[wanted], block[wanted], row[wanted]
+        rank, block, row, place = rank[wanted], block[wanted], row[wanted], hits[wanted]
         cuts = np.flatnonzero(np.diff(block)) + 1
-        for own, r in zip(np.split(rank, cuts), row[np.concatenate(([0], cuts))] if len(row) else ()):
-            own = np.unique(own)
+        for own, r, at in zip(np.split(rank, cuts), row[np.concatenate(([0], cuts))] if len(row) else (),
+                              np.split(place, cuts)):
+            own, span = np.unique(own), at[-1] - at[0] + 1
             found = set(own.tolist())
             for position, word in enumerate(own.tolist()):
                 for k, i in self.by_prefix.get(word, ()):
                     notice, needed = self.sets[k], self.needed[k]
+                    if span > self.width[k]:  # words scattered over a long line; the windows find what stands together
+                        continue
                     if len(own) < needed or 1 + min(len(notice) - i, len(own) - position) <= needed - i:
                         continue
                     common = len(found.intersection(notice))
