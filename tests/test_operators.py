@@ -251,3 +251,12 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (7, 7), (900, 900)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
     assert dict(map(tuple, found)) == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_content_digest_tells_microseconds_apart(spark):
+    from feedrail.plans.deliveries import content_digest
+
+    rows = spark.sql("SELECT * FROM VALUES (1, TIMESTAMP_NTZ'2023-01-01 00:00:00.000001', NULL), "
+                     "(1, TIMESTAMP_NTZ'2023-01-01 00:00:00.000002', NULL), "
+                     "(1, TIMESTAMP_NTZ'2023-01-01 00:00:00.000002', NULL), (1, NULL, 'x') AS t(n, at, text)")
+    assert len({r[0] for r in rows.select(content_digest(["n", "at", "text"])).collect()}) == 3
