@@ -155,3 +155,22 @@ def test_brand_shares_of_a_week(spark):
     top = reports.brand_concentration(df).collect()
     assert [(r.week, r.brands, r.top_brand) for r in top] == [("01", 3, "acme")]
     assert math.isclose(top[0].hhi, 0.42)
+
+
+def test_segments_part_small_from_large_sellers(spark):
+    """Two made-up kinds of sellers, far apart in every feature, fall into two segments."""
+    rows = [(f"small{i}", 1 + i % 2, 10.0 + i, 1, 0.0, 1.0, 0.0) for i in range(20)]
+    rows += [(f"large{i}", 900 + i, 1e6 + i, 15, 1.0, 0.0, 0.0) for i in range(10)]
+    features = spark.createDataFrame(rows, "seller_id string, products bigint, revenue double, categories bigint,"
+                                           " fba_share double, fbm_share double, amz_share double")
+    kinds = {}
+    for r in models.seller_segments(features, k=2).collect():
+        kinds.setdefault(r.segment, []).append(r.seller_id[:5])
+    assert sorted(map(sorted, kinds.values())) == [["large"] * 10, ["small"] * 20]
+
+
+def test_every_seller_has_a_segment(spark):
+    root = data_dir("sf0.001")
+    found = [r.seller_id for r in models.seller_segments_job(spark, root).collect()]
+    want = duck(root).execute(FACT + " SELECT DISTINCT seller_id FROM fact WHERE seller_id <> ''").fetchall()
+    assert sorted(found) == sorted(r[0] for r in want)

@@ -120,13 +120,64 @@ def test_a_slice_is_one_bucket_of_the_stored_table(spark):
 
     df = spark.range(500).selectExpr("concat('P', id % 90) AS asin", "id")
     path = scratch_path(spark, "bucketed")
-    tops.create_bucketed_table(spark, df, "products_in_buckets", path, n=8)
+    tops.create_bucketed_table(spark, df, "products_in_buckets", path, "asin", n=8)
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 8
     for i in range(8):
         part = tops.read_bucket(spark, "products_in_buckets", i)
         assert sorted(part.collect()) == sorted(tops.hash_slice(df, "asin", 8, i).collect())
 
 
+def test_the_fact_of_a_bucket_is_the_fact_of_its_slice(spark):
+    from feedrail.operators import tables as tops
+    from feedrail.plans import maintenance, weekly
+    from feedrail.session import scratch_path
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    tops.create_bucketed_table(spark, weekly.loaded_sales(spark, root), "sales_in_buckets",
+                               scratch_path(spark, "sales"), "asin", n=4)
+    total = 0
+    for i in range(4):
+        part = maintenance.weekly_seller_fact_bucket(spark, "sales_in_buckets", i)
+        want = maintenance.weekly_seller_fact_slice(spark, root, 4, i)
+        assert part.exceptAll(want).isEmpty() and want.exceptAll(part).isEmpty()
+        total += part.count()
+    assert total == weekly.weekly_seller_fact_job(spark, root).count() > 0
+
+
+def test_upsert_leaves_a_bucketed_table_unshuffled(spark):
+    from feedrail.operators import tables as tops
+    from feedrail.session import scratch_path
+
+    stored = spark.range(1000).selectExpr("concat('m', id % 3) AS market", "id AS product", "0 AS v", "1 AS created_datetime")
+    target = tops.create_bucketed_table(spark, stored, "products_by_key", scratch_path(spark, "products"),
+                                        "market", "product", n=16)
+    source = spark.range(990, 1010).selectExpr("concat('m', id % 3) AS market", "id AS product", "5 AS v",
+                                               "2 AS created_datetime")
+    out = tops.upsert(target, source, ["market", "product"], ["v"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the new rows
+    rows = {r["product"]: (r.v, r.created_datetime) for r in out.collect()}
+    assert len(rows) == 1010 and (rows[0], rows[995], rows[1005]) == ((0, 1), (5, 1), (5, 2))
+
+
+def test_audit_times_and_defaults(spark):
+    from feedrail.plans import derived, weekly
+
+    from .conftest import data_dir
+
+    ts = dt.datetime(2023, 12, 26, 5, 6, 7, 890)
+    stamped = weekly.column_defaults_job(spark, data_dir("sf0.001"), ts)
+    whole = ts.replace(microsecond=0)
+    assert stamped.dtypes[2:] == [("created_datetime", "timestamp_ntz"), ("modified_datetime", "timestamp_ntz")]
+    assert [tuple(r) for r in stamped.select("created_datetime", "modified_datetime").distinct().collect()] == [(whole, whole)]
+    loaded = weekly.loaded_sales(spark, data_dir("sf0.001")).where("seller_id_mode IS NULL")
+    fact = derived.weekly_seller_fact(weekly.stamp_audit(loaded, ts), keep_audit=True)
+    found = fact.select("seller_id", "created_datetime", "modified_datetime").distinct().collect()
+    assert [tuple(r) for r in found] == [("", whole, whole)]
+
+
 def test_record_loaded_files_is_idempotent(spark):
     from feedrail.operators import files as fops
     from feedrail.plans import files
