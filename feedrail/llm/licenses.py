@@ -11,7 +11,8 @@ before words are counted.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -76,15 +77,15 @@ def _count_words(vocabulary: np.ndarray):
 
 
 class Notices:
-    """The notices' words as ranks in corpus order, rarest first."""
+    """The words of the ``texts`` as ranks in corpus order, rarest first."""
 
-    def __init__(self, order: np.ndarray, containment: float):
+    def __init__(self, texts: list[list[str]], order: np.ndarray, containment: float):
         self.sorted = np.sort(order)
         self.rank = np.argsort(order)
         ranks = {int(h): i for i, h in enumerate(order)}
-        self.sets = [sorted({ranks[word_hash(w)] for w in text.split()}) for text in NOTICES]
+        self.sets = [sorted({ranks[word_hash(w)] for w in text}) for text in texts]
         self.needed = [math.ceil(containment * len(s)) for s in self.sets]
-        self.width = [math.ceil(WINDOW * len(text.split())) for text in NOTICES]
+        self.width = [math.ceil(WINDOW * len(text)) for text in texts]
         self.by_prefix: dict[int, list[tuple[int, int]]] = {}
         for k, (own, needed) in enumerate(zip(self.sets, self.needed)):
             for position, word in enumerate(own[:len(own) - needed + 1]):
@@ -154,10 +155,10 @@ class Notices:
         return words.start[words.first[:-1][words.first[:-1] < words.first[1:]]]
 
 
-def _scan(order: np.ndarray, containment: float):
+def _scan(texts: list[list[str]], notice_labels: list[str], order: np.ndarray, containment: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notices = Notices(order, containment)
-        phrase_labels, notice_labels = list(PHRASES.values()), list(NOTICES.values())
+        notices = Notices(texts, order, containment)
+        phrase_labels = list(PHRASES.values())
         for batch in batches:
             for words in words_of(batch.column(1), NOT_ALPHANUMERIC):
                 n = len(words.rows)
@@ -181,10 +182,18 @@ def _scan(order: np.ndarray, containment: float):
     return run
 
 
+def notice_words(text: str) -> list[str]:
+    """Words as the scan takes them from documents: only A-Z lower-cased, split at all other ASCII signs."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+
+
 def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 containment: float = CONTAINMENT) -> DataFrame:
+                 containment: float = CONTAINMENT, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """Find license phrases and notices in every whole text.
 
+    ``notices`` maps texts to search for, of any length and as they were
+    published, to their labels.
+
     Returns for each row ``id_column``, ``n_words``, ``n_base`` (places with a
     phrase), ``first_word`` and ``last_word`` (smallest and largest start of
     one, else NULL), ``base_labels`` (of phrases), ``labels`` (of notices too)
@@ -193,7 +202,10 @@ def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: s
     or repeated ids are scanned like others; other columns are ignored.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    vocabulary = np.array(sorted({word_hash(w) for text in NOTICES for w in text.split()}), np.uint64)
+    texts = [notice_words(text) for text in notices]
+    if not texts or not all(texts):
+        raise ValueError("each notice needs words, and there must be one at least")
+    vocabulary = np.array(sorted({word_hash(w) for text in texts for w in text}), np.uint64)
     counted = (rows.select("text").mapInArrow(_count_words(vocabulary), "word long, n long")
                .groupBy("word").agg(F.sum("n").alias("n")).collect())
     seen = np.zeros(len(vocabulary), np.int64)
@@ -201,7 +213,7 @@ def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: s
         seen[r.word] = r.n
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        _scan(vocabulary[np.lexsort((vocabulary, seen))], containment),
+        _scan(texts, list(notices.values()), vocabulary[np.lexsort((vocabulary, seen))], containment),
         f"id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels string, "
         "labels string, score double").withColumnRenamed("id", id_column)
 
