@@ -61,9 +61,9 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
         far = np.abs(z[at]) > l1[at]
         return np.where(far, (np.sign(z[at]) * l1[at] - z[at]) / ((BETA + np.sqrt(n[at])) / ALPHA + L2), 0.0)
 
-    rows = [np.append(r, len(z) - 1) for r in rows]
     for _ in range(EPOCHS):
-        for at, label in zip(rows, labels):
+        for row, label in zip(rows, labels):
+            at = np.append(row, len(z) - 1)
             w = weights(at)
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             grown = n[at] + slope * slope
