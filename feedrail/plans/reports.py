@@ -111,11 +111,34 @@ def revenue_anomalies_job(spark: SparkSession, root: str, min_rows: int = 8, z_m
     return r.where(F.abs("z") >= z_min).drop("_n")
 
 
+#: Running counts of ranks are taken within ranges of this many ranks, so that no task gets a whole category.
+RANKS_PER_RANGE = 10_000
+
+
+def rank_percentiles(rows: DataFrame, ranks_per_range: int = RANKS_PER_RANGE) -> DataFrame:
+    """Adds ``pct``: the share of the other rows of the same category week with a strictly smaller rank.
+
+    0 for a row that is alone. Rows without a rank are left out. Rows are counted by rank first, and only these counts
+    are sorted; a range of ranks then starts at the number of rows in the ranges before it.
+    """
+    group = ["marketplace", "root_category_id", "year", "week"]
+    rows = rows.where(F.col("category_rank").isNotNull())
+    ranks = rows.groupBy(*group, "category_rank").agg(F.count("*").alias("_rows")).withColumn(
+        "_range", F.floor(F.col("category_rank") / ranks_per_range))
+    everything = Window.partitionBy(*group)
+    smaller = everything.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranks.groupBy(*group, "_range").agg(F.sum("_rows").alias("_rows")).select(
+        *group, "_range", F.sum("_rows").over(smaller).alias("_start"), F.sum("_rows").over(everything).alias("_all"))
+    within = Window.partitionBy(*group, "_range").orderBy("category_rank").rowsBetween(Window.unboundedPreceding, -1)
+    below = ranks.withColumn("_below", F.sum("_rows").over(within)).join(ranges, [*group, "_range"])
+    count = F.coalesce("_start", F.lit(0)) + F.coalesce("_below", F.lit(0))
+    pct = F.when(F.col("_all") > 1, count / (F.col("_all") - 1)).otherwise(0.0)
+    return rows.join(below.select(*group, "category_rank", pct.alias("pct")), [*group, "category_rank"])
+
+
 def rank_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = loaded_sales(spark, root, columns=["category_rank"]).where(F.col("category_rank").isNotNull())
-    w = Window.partitionBy("marketplace", "root_category_id", "year", "week").orderBy("category_rank")
-    return rows.select("marketplace", "root_category_id", "year", "week", "start_date", "end_date", "asin",
-                       "category_rank", F.percent_rank().over(w).cast("double").alias("pct"))
+    return rank_percentiles(loaded_sales(spark, root, columns=["category_rank"])).select(
+        "marketplace", "root_category_id", "year", "week", "start_date", "end_date", "asin", "category_rank", "pct")
 
 
 # ---------------------------------------------------------------- sellers

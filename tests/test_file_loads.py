@@ -131,3 +131,35 @@ def test_command_logs_each_step_and_publishes_changes(spark, tmp_path):
     time.sleep(1)
     steps, change = run()
     assert steps[WEEKLY_SALES.feed] == (True, 0, 0) and steps["weekly_seller_fact"] == (True, None, 4) and change == []
+
+
+def test_deriving_only_changes_gives_the_same_tables(spark, tmp_path):
+    """A whole rebuild stands beside each run that derives only what changed."""
+    store, raws = tmp_path / "store", str(tmp_path / "raw")
+    roots = {"changed": str(tmp_path / "changed"), "whole": str(tmp_path / "whole")}
+
+    def run(day, loaded):
+        ts = dt.datetime(2023, 2, day)
+        ingest.load_feed(spark, str(store), WEEKLY_SALES, raws, str(tmp_path / "ledger"), dt.datetime(2023, 2, loaded))
+        weekly = spark.read.parquet(raws)
+        computed = refresh.refresh_changed(spark, weekly, roots["changed"], ts)
+        refresh.refresh_derived(spark, weekly, roots["whole"], ts)
+        for name in refresh.DERIVED:
+            both = [spark.read.parquet(refresh.current_path(spark, root, name)) for root in roots.values()]
+            changed, whole = (sorted(map(repr, rows.select(*sorted(rows.columns)).collect())) for rows in both)
+            assert changed == whole and changed
+        return computed["tb_data_product"], computed["tb_data_week"]
+
+    deliver(store, "a.csv", 1_700_000_000, seller_id_mode="S1|S2", brand="old")
+    deliver(store, "b.csv", 1_700_000_000, asin="B002", seller_id_mode="S1|S2|S4")
+    assert run(1, 1) == (5, 5)
+    # A new week of the first product drops one seller and brings another; the second product has nothing new.
+    deliver(store, "c.csv", 1_700_000_001, week="02", seller_id_mode="S2|S3", brand="new")
+    # A worse row, which changes no product.
+    deliver(store, "d.csv", 1_700_000_001, week="03", seller_id_mode="S0", brand="worse")
+    assert run(2, 2) == (2, 3)
+    assert run(3, 3) == (0, 0)
+    assert refresh.latest_changes(spark, roots["changed"], "tb_data_product").isEmpty()
+    # A load within the same second as an earlier one: all rows of that second are derived again.
+    deliver(store, "e.csv", 1_700_000_002, asin="B004", seller_id_mode="S5")
+    assert run(4, 2) == (3, 4)
