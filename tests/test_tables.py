@@ -201,3 +201,19 @@ def test_record_loaded_files_is_idempotent(spark):
     twice = fops.record_loaded(ledger_after, passing, ts).select(*LEDGER_KEY, "created_datetime")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
     assert all(r.created_datetime == ts for r in new.collect())
+
+
+def test_rows_dealt_for_buckets_are_shuffled_once(spark):
+    from feedrail.operators import tables as tops
+    from feedrail.operators.loaded import loaded_rows
+    from feedrail.session import scratch_path
+
+    day, key = dt.date(2023, 1, 2), "marketplace string, root_category_id bigint, year int, week string, start_date date, end_date date"
+    lines = spark.createDataFrame([(f, 1, "us", 1, 2023, "01", day, day, asin, f) for f, asin in ((1, "A"), (2, "A"), (2, "B"))],
+                                  f"file_id bigint, line_no int, {key}, asin string, revenue int")
+    files = spark.createDataFrame([(f, day, f"{f}.csv") for f in (1, 2)], "file_id bigint, arrived_at date, rel_path string")
+    rows = loaded_rows(lines, files, keep_provenance=False, buckets=(8, "asin"))
+    above = rows._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[0]
+    assert above.count("Exchange") == 1
+    stored = tops.create_bucketed_table(spark, rows, "dealt_in_buckets", scratch_path(spark, "dealt"), "asin", n=8, dealt=True)
+    assert sorted((r.asin, r.revenue) for r in stored.collect()) == [("A", 1), ("B", 2)]
