@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from feedrail import scheduled
+from feedrail.operators.files import pending
 from feedrail.plans import ingest, refresh
 from feedrail.sources import turns
 from feedrail.specs import FEEDS, WEEKLY_SALES
@@ -163,3 +164,13 @@ def test_deriving_only_changes_gives_the_same_tables(spark, tmp_path):
     # A load within the same second as an earlier one: all rows of that second are derived again.
     deliver(store, "e.csv", 1_700_000_002, asin="B004", seller_id_mode="S5")
     assert run(4, 2) == (3, 4)
+
+
+def test_ledger_is_not_sent_through_sparks_driver(spark):
+    """A small stored ledger can hold the names of very many files."""
+    files = spark.createDataFrame([(WEEKLY_SALES.feed, "a/b.csv")], "feed string, rel_path string")
+    ledger = spark.createDataFrame([], ingest.LEDGER_SCHEMA)
+    for match in ("basename", "identity"):
+        found = pending(files, ledger, match)
+        assert found.count() == 1
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
