@@ -13,6 +13,7 @@ from feedrail import scheduled
 from feedrail.operators.files import pending
 from feedrail.plans import ingest, refresh
 from feedrail.sources import turns
+from feedrail.sources.store import list_files, read_headers
 from feedrail.specs import FEEDS, WEEKLY_SALES
 from feedrail.streaming import arrivals
 
@@ -174,3 +175,11 @@ def test_ledger_is_not_sent_through_sparks_driver(spark):
         found = pending(files, ledger, match)
         assert found.count() == 1
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_path_values_need_no_second_pass_over_the_files(spark, tmp_path):
+    deliver(tmp_path, "a.csv", 1_700_000_000, revenue="10.00")
+    files = read_headers(list_files(spark, str(tmp_path), WEEKLY_SALES.feed, ranked=False), str(tmp_path))
+    lines = ingest.typed_lines(spark, str(tmp_path), files, WEEKLY_SALES)
+    assert "Join" not in lines._jdf.queryExecution().toString()
+    assert [(r.marketplace, r.root_category_id, r.year, r.week) for r in lines.collect()] == [("us", 1, 2023, "01")]
