@@ -245,6 +245,17 @@ def test_long_seller_ids_stay_apart(spark):
     assert sorted(r.seller_id for r in explode_distinct_sellers(rows).collect()) == ids
 
 
+def test_products_shared_again_add_no_links(spark, monkeypatch):
+    """The graph grows with linked sellers, not with the product weeks that link them."""
+    from feedrail.plans import models
+
+    linked, find = [], models.connected_components
+    monkeypatch.setattr(models, "connected_components", lambda edges, *ends: linked.append(edges.count()) or find(edges, *ends))
+    df = spark.createDataFrame([(s, p) for p in range(50) for s in ("a", "b")] + [("c", 50)], "seller_id string, p_id int")
+    assert sorted(map(tuple, seller_components(df).collect())) == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
+    assert linked == [3]
+
+
 def test_components_of_a_long_chain(spark):
     from feedrail.operators.graph import connected_components
 
