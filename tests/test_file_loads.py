@@ -47,6 +47,23 @@ def test_file_stream_result_does_not_depend_on_batches(spark, tmp_path, files_pe
     assert sorted(r.file_name for r in spark.read.parquet(str(ledger)).collect()) == ["0.csv", "a.csv", "b.csv"]
 
 
+def test_file_stream_takes_only_files_that_are_not_loaded_yet(spark, tmp_path):
+    store, raw, ledger, checkpoint = (tmp_path / n for n in ("store", "raw", "ledger", "checkpoint"))
+    for i in range(3):
+        deliver(store, f"{i}.csv", 1_700_000_000 + i, asin=f"B00{i}")
+    ingest.load_feed(spark, str(store), WEEKLY_SALES, str(raw), str(ledger))
+    deliver(store, "3.csv", 1_700_000_003, asin="B003")
+    # A file without lines counts as loaded too.
+    deliver(store, "4.csv", 1_700_000_004)
+    empty = next(store.rglob("4.csv"))
+    empty.write_text(empty.read_text().split("\n")[0] + "\n")
+    for _ in range(2):
+        rows = arrivals.incremental_file_load(spark, str(store), str(raw), str(ledger), str(checkpoint), 1)
+        assert sorted(r.asin for r in rows.collect()) == ["B000", "B001", "B002", "B003"]
+        assert spark.read.parquet(str(ledger)).count() == 5
+        assert sorted(p.name for p in (checkpoint / "commits").glob("[0-9]*")) == ["0", "1"]
+
+
 def test_refresh_keeps_former_sellers_and_creation_times(spark, tmp_path):
     store, out = tmp_path / "store", str(tmp_path / "derived")
     for spec in FEEDS:
