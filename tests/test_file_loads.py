@@ -57,11 +57,13 @@ def test_file_stream_takes_only_files_that_are_not_loaded_yet(spark, tmp_path):
     deliver(store, "4.csv", 1_700_000_004)
     empty = next(store.rglob("4.csv"))
     empty.write_text(empty.read_text().split("\n")[0] + "\n")
+    # A file of zero bytes is passed over.
+    empty.with_name("5.csv").touch()
     for _ in range(2):
         rows = arrivals.incremental_file_load(spark, str(store), str(raw), str(ledger), str(checkpoint), 1)
         assert sorted(r.asin for r in rows.collect()) == ["B000", "B001", "B002", "B003"]
         assert spark.read.parquet(str(ledger)).count() == 5
-        assert sorted(p.name for p in (checkpoint / "commits").glob("[0-9]*")) == ["0", "1"]
+        assert sorted(p.name for p in (checkpoint / "commits").glob("[0-9]*")) == ["0", "1", "2"]
 
 
 def test_refresh_keeps_former_sellers_and_creation_times(spark, tmp_path):
