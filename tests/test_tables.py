@@ -13,7 +13,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from feedrail.plans import derived
+from feedrail.plans.deliveries import apply_restatements
 from feedrail.plans.maintenance import backfill_weeks
+from feedrail.specs import WEEKLY_SALES
 
 RAW = ("marketplace string, root_category_id bigint, year int, week string, start_date date, end_date date, "
        "asin string, is_available int, category_rank bigint, subcategory_rank bigint, brand string, name string, "
@@ -217,3 +219,30 @@ def test_rows_dealt_for_buckets_are_shuffled_once(spark):
     assert above.count("Exchange") == 1
     stored = tops.create_bucketed_table(spark, rows, "dealt_in_buckets", scratch_path(spark, "dealt"), "asin", n=8, dealt=True)
     assert sorted((r.asin, r.revenue) for r in stored.collect()) == [("A", 1), ("B", 2)]
+
+
+def test_restatements_read_stored_rows_once(spark, tmp_path):
+    """A product delivered twice with different brands, and one delivered twice alike."""
+    week = ("01", dt.date(2023, 1, 2), "1|2", "S1|S2")
+    old = _raw(spark, [(*week, "old")], dt.datetime(2023, 1, 9)).drop("created_datetime", "modified_datetime")
+    old = old.withColumns({c.name: F.lit(None).cast(c.dtype) for c in WEEKLY_SALES.columns if c.name not in old.columns})
+    alike = old.withColumns({"asin": F.lit("P2"), "brand": F.lit("same")})
+    stored = old.unionByName(alike)
+    late = old.withColumn("brand", F.lit("new")).unionByName(alike)
+    lines = stored.withColumn("file_id", F.lit(1)).unionByName(late.withColumn("file_id", F.lit(2))).withColumn(
+        "line_no", F.lit(1))
+    files = spark.createDataFrame([(1, dt.datetime(2023, 1, 9), "a"), (2, dt.datetime(2023, 1, 16), "b")],
+                                  "file_id int, arrived_at timestamp_ntz, rel_path string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    done = apply_restatements(stored.mapInArrow(counted, stored.schema), derived.weekly_seller_fact(stored), lines,
+                              files, str(tmp_path))
+    assert read.value == 2
+    assert {(r.asin, r.brand, r.restated) for r in done.rows.collect()} == {("P1", "new", True), ("P2", "same", False)}
+    assert done.replaced.collect() == old.collect() and done.replaced.columns == old.columns
+    assert done.fact.count() == 4 and "previous" not in done.rows.columns
